@@ -259,3 +259,104 @@ SELECT state, city, count(*) AS users, avg(avg_friend_age) AS mean_avg,
        min(avg_friend_age) AS min_avg, max(avg_friend_age) AS max_avg
 FROM ranking WHERE city IS NOT NULL GROUP BY state, city
 """
+
+READ_MUTUAL_FRIENDS_TEXT = MUTUAL_FRIENDS
+
+WRITE_MUTUAL_FRIENDS_TEXT = GRAPH_RELATIONS + """
+SELECT row_number() OVER (ORDER BY CAST(user_a AS VARCHAR) || ',' || CAST(user_b AS VARCHAR)) AS line_no,
+       CAST(user_a AS VARCHAR) || ',' || CAST(user_b AS VARCHAR) || chr(9)
+         || array_to_string(mutual_friends, ',') AS line
+FROM mutual
+"""
+
+WRITE_TOP_PAIRS_TEXT = GRAPH_RELATIONS + """
+SELECT row_number() OVER (ORDER BY len(mutual_friends) DESC, user_a, user_b) AS line_no,
+       CAST(user_a AS VARCHAR) || ',' || CAST(user_b AS VARCHAR) || chr(9)
+         || CAST(len(mutual_friends) AS VARCHAR) || chr(9)
+         || array_to_string(mutual_friends, ',') AS line
+FROM mutual
+ORDER BY line_no LIMIT 10
+"""
+
+WRITE_AGE_RANKING_TEXT = GRAPH_RELATIONS + """
+SELECT rank AS line_no,
+       CAST(user_id AS VARCHAR) || chr(9)
+         || coalesce(street || ',' || city || ',' || state, 'null') || ','
+         || CAST(CAST(avg_friend_age AS FLOAT) AS VARCHAR) AS line
+FROM ranking
+"""
+
+# The pair ranked first by shared-friend count, and its shared friends that have a profile.
+_TOP_PAIR_DETAILS = GRAPH_RELATIONS + """,
+top_pair AS (
+  SELECT user_a, user_b, mutual_friends FROM mutual
+  ORDER BY len(mutual_friends) DESC, user_a, user_b LIMIT 1),
+top_details AS (
+  SELECT t.user_a, t.user_b,
+         list_sort(list({'friend_id': p.user_id, 'first_name': p.first_name, 'city': p.city})) AS details
+  FROM top_pair t, unnest(t.mutual_friends) AS u(friend_id)
+  JOIN profiles p ON p.user_id = u.friend_id
+  GROUP BY t.user_a, t.user_b)
+"""
+
+MUTUAL_FRIEND_DETAILS = _TOP_PAIR_DETAILS + """
+SELECT user_a, user_b, details FROM top_details
+"""
+
+WRITE_FRIEND_DETAILS_TEXT = _TOP_PAIR_DETAILS + """
+SELECT CAST(1 AS BIGINT) AS line_no,
+       CAST(user_a AS VARCHAR) || ',' || CAST(user_b AS VARCHAR) || chr(9) || '['
+         || array_to_string(list_transform(details, lambda d: d.first_name || ':' || d.city), ',')
+         || ']' AS line
+FROM top_details
+"""
+
+MUTUAL_FRIENDS_OF_USER = GRAPH_RELATIONS + """,
+top_user AS (
+  SELECT user_a AS u FROM mutual ORDER BY len(mutual_friends) DESC, user_a, user_b LIMIT 1)
+SELECT CASE WHEN m.user_a = t.u THEN m.user_b ELSE m.user_a END AS friend_id,
+       CAST(len(m.mutual_friends) AS BIGINT) AS mutual_count, m.mutual_friends
+FROM mutual m JOIN top_user t ON m.user_a = t.u OR m.user_b = t.u
+"""
+
+PAIR_LOOKUP_ANSWERS = GRAPH_RELATIONS + """
+SELECT l.lookup_id, l.user_a, l.user_b, m.mutual_friends
+FROM lookups l LEFT JOIN mutual m ON m.user_a = l.user_a AND m.user_b = l.user_b
+"""
+
+MUTUAL_FRIEND_DETAILS_FOR_LOOKUPS = GRAPH_RELATIONS + """
+SELECT l.lookup_id, l.user_a, l.user_b,
+       list_sort(list({'friend_id': p.user_id, 'first_name': p.first_name, 'city': p.city})) AS details
+FROM lookups l
+JOIN mutual m ON m.user_a = l.user_a AND m.user_b = l.user_b,
+unnest(m.mutual_friends) AS u(friend_id)
+JOIN profiles p ON p.user_id = u.friend_id
+WHERE l.valid
+GROUP BY l.lookup_id, l.user_a, l.user_b
+"""
+
+COMMON_FRIENDS_ANY_PAIR = GRAPH_RELATIONS + """
+SELECT l.lookup_id, l.user_a, l.user_b,
+       EXISTS (SELECT 1 FROM darcs d WHERE d.user_id = l.user_a AND d.friend_id = l.user_b)
+         AND EXISTS (SELECT 1 FROM darcs d WHERE d.user_id = l.user_b AND d.friend_id = l.user_a)
+         AS are_friends,
+       coalesce((SELECT list_sort(list(x.friend_id)) FROM darcs x JOIN darcs y
+                   ON y.friend_id = x.friend_id AND y.user_id = l.user_b
+                 WHERE x.user_id = l.user_a), []::BIGINT[]) AS common_friends
+FROM lookups l
+WHERE l.valid AND l.user_a <> l.user_b
+"""
+
+LOOKUPS_BY_ANALYST_DAY = GRAPH_RELATIONS + """
+SELECT requested_by, CAST(requested_at AS DATE) AS day, count(*) AS lookups,
+       count(*) FILTER (WHERE valid) AS valid_lookups,
+       count(DISTINCT CASE WHEN valid THEN (user_a, user_b) END) AS distinct_pairs
+FROM lookups GROUP BY requested_by, CAST(requested_at AS DATE)
+"""
+
+FRIEND_GRAPH_REPORTS = _TOP_PAIR_DETAILS + """
+SELECT 'mutual_friends' AS output, count(*) AS rows FROM mutual
+UNION ALL SELECT 'top_mutual_pairs', least(count(*), 10) FROM mutual
+UNION ALL SELECT 'mutual_friend_details', count(*) FROM top_details
+UNION ALL SELECT 'friend_age_ranking', count(*) FROM ranking
+"""

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.operators import ages as age_ops
+from amity.operators import details as details_ops
 from amity.operators import graph as graph_ops
+from amity.operators import lookups as lookup_ops
 from amity.operators import mutual as mutual_ops
+from amity.plans import batch_reports
 from amity.plans.friend_graph import FRIEND_LINES, PROFILE_LINES, FriendGraph, read_table
-from amity.sources import friend_lines, profile_lines
+from amity.session import fresh_path
+from amity.sources import friend_lines, profile_lines, text
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> FriendGraph:
@@ -147,3 +151,117 @@ def average_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 def friend_age_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
     return age_ops.friend_age_coverage(g.arcs, g.profiles, g.ages)
+
+
+def stage_friend_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user friend-age averages with address and birth date, written as a stage table
+    in a new folder and read back."""
+    return age_ops.write_stage(_graph(spark, tables_dir).stage, fresh_path(spark, "friend_age_stage"))
+
+
+def _staged_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stage = age_ops.write_stage(_graph(spark, tables_dir).stage, fresh_path(spark, "friend_age_stage"))
+    return age_ops.rank_friend_ages(stage)
+
+
+def friend_age_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user with friends, ranked by the average age of the friends they list.
+
+    Stages the averages, sorts the stage into the ranking and writes the ranking as text.
+    """
+    ranking = _staged_ranking(spark, tables_dir)
+    text.write_age_ranking_text(ranking, fresh_path(spark, "friend_age_ranking"))
+    return ranking
+
+
+def friend_age_ranking_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen lowest rows of the friend-age ranking, in rank order."""
+    return age_ops.ranking_tail(_graph(spark, tables_dir).stage, 15)
+
+
+def friend_age_ranking_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three users with the oldest friends on average in each state."""
+    g = _graph(spark, tables_dir)
+    return age_ops.ranking_by_state(g.stage, 3)
+
+
+def city_friend_age_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and city: ranked users living there and the spread of their averages."""
+    return age_ops.city_summary(_graph(spark, tables_dir).stage)
+
+
+# --- text results ----------------------------------------------------------
+
+def write_mutual_friends_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.write_mutual_friends_text(_graph(spark, tables_dir).mutual,
+                                          fresh_path(spark, "mutual_friends_text"))
+
+
+def read_mutual_friends_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write mutual friends as text to a new folder and read the folder back."""
+    path = fresh_path(spark, "mutual_friends_text")
+    text.write_mutual_friends_text(_graph(spark, tables_dir).mutual, path)
+    return text.read_mutual_friends_text(spark, path)
+
+
+def write_top_pairs_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    top = mutual_ops.top_mutual_pairs(_graph(spark, tables_dir).mutual, 10)
+    return text.write_top_pairs_text(top, fresh_path(spark, "top_pairs_text"))
+
+
+def _top_pair_details(g: FriendGraph, mutual: DataFrame) -> DataFrame:
+    top = _top_pair(mutual)
+    if top is None:
+        return details_ops.mutual_friend_details(mutual, g.profiles, -1, -1)
+    return details_ops.mutual_friend_details(mutual, g.profiles, *top)
+
+
+def mutual_friend_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names and cities of the shared friends of the top-ranked pair, read from the saved
+    mutual-friends text; the result is also written as text."""
+    g = _graph(spark, tables_dir)
+    saved_path = fresh_path(spark, "mutual_friends_text")
+    text.write_mutual_friends_text(g.mutual, saved_path)
+    saved = text.read_mutual_friends_text(spark, saved_path)
+    details = _top_pair_details(g, saved)
+    text.write_friend_details_text(details, fresh_path(spark, "friend_details_text"))
+    return details
+
+
+def write_friend_details_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return text.write_friend_details_text(_top_pair_details(g, g.mutual),
+                                          fresh_path(spark, "friend_details_text"))
+
+
+def write_age_ranking_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ranking = _staged_ranking(spark, tables_dir)
+    return text.write_age_ranking_text(ranking, fresh_path(spark, "friend_age_ranking"))
+
+
+def friend_graph_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the four reports in order into one new folder; returns the manifest."""
+    return batch_reports.run_friend_graph_reports(
+        read_table(spark, tables_dir, FRIEND_LINES), read_table(spark, tables_dir, PROFILE_LINES),
+        fresh_path(spark, "friend_graph_reports"))
+
+
+# --- pair lookups ----------------------------------------------------------
+
+def pair_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return lookup_ops.pair_lookup_answers(g.lookups, g.mutual)
+
+
+def mutual_friend_details_for_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return lookup_ops.details_for_lookups(g.lookups, g.mutual, g.profiles)
+
+
+def common_friends_any_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return lookup_ops.common_friends_any_pair(g.lookups, g.darcs, g.sizes)
+
+
+def lookups_by_analyst_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookup_ops.lookups_by_analyst_day(_graph(spark, tables_dir).lookups)

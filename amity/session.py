@@ -2,11 +2,13 @@
 shared checkpoint folder that iterative and streaming jobs write to.
 
 On a cluster the folder comes from ``spark.checkpoint.dir`` (a shared file
-system path). Jobs never invent a machine-local folder of their own.
+system path) and must be set. Only a local-mode session without the setting
+gets a scratch folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,6 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no shared file system to name; its own
+        # scratch folder is as shared as it gets.
+        root = tempfile.mkdtemp(prefix="amity-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints and staged tables")
