@@ -66,7 +66,7 @@ def _plain(v):
         return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and np.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, np.generic):
         return v.item()
