@@ -360,3 +360,118 @@ UNION ALL SELECT 'top_mutual_pairs', least(count(*), 10) FROM mutual
 UNION ALL SELECT 'mutual_friend_details', count(*) FROM top_details
 UNION ALL SELECT 'friend_age_ranking', count(*) FROM ranking
 """
+
+USER_DEGREES = GRAPH_RELATIONS + """,
+ids AS (SELECT user_id FROM fl_users UNION SELECT friend_id FROM darcs)
+SELECT i.user_id, i.user_id IN (SELECT user_id FROM fl_users) AS has_line,
+  (SELECT count(*) FROM darcs d WHERE d.user_id = i.user_id AND d.friend_id <> i.user_id) AS listed,
+  (SELECT count(*) FROM darcs d WHERE d.friend_id = i.user_id AND d.user_id <> i.user_id) AS listed_by,
+  coalesce((SELECT degree FROM rdeg r WHERE r.user_id = i.user_id), 0) AS reciprocal
+FROM ids i
+"""
+
+DEGREE_DISTRIBUTION = GRAPH_RELATIONS + """
+SELECT coalesce(r.degree, 0) AS degree, count(*) AS users
+FROM fl_users u LEFT JOIN rdeg r ON r.user_id = u.user_id GROUP BY 1
+"""
+
+TOP_USERS_BY_FRIEND_COUNT = GRAPH_RELATIONS + """
+SELECT CAST(row_number() OVER (ORDER BY reciprocal DESC, user_id) AS INTEGER) AS rank,
+       user_id, reciprocal, listed
+FROM (SELECT u.user_id, coalesce(r.degree, 0) AS reciprocal,
+             (SELECT count(*) FROM darcs d WHERE d.user_id = u.user_id AND d.friend_id <> u.user_id) AS listed
+      FROM fl_users u LEFT JOIN rdeg r ON r.user_id = u.user_id)
+ORDER BY rank LIMIT 10
+"""
+
+DANGLING_FRIEND_IDS = GRAPH_RELATIONS + """
+SELECT friend_id AS user_id, count(DISTINCT user_id) AS listed_by,
+       friend_id IN (SELECT user_id FROM profiles) AS has_profile
+FROM darcs WHERE friend_id NOT IN (SELECT user_id FROM fl_users)
+GROUP BY friend_id
+"""
+
+# Triangles as triples a < b < c joined pairwise by edges.
+_TRIANGLES = GRAPH_RELATIONS + """,
+tri AS (
+  SELECT e1.user_a AS a, e1.user_b AS b, e2.user_b AS c
+  FROM edges e1 JOIN edges e2 ON e2.user_a = e1.user_b
+  JOIN edges e3 ON e3.user_a = e1.user_a AND e3.user_b = e2.user_b),
+tri_user AS (
+  SELECT user_id, count(*) AS triangles FROM (
+    SELECT a AS user_id FROM tri UNION ALL SELECT b FROM tri UNION ALL SELECT c FROM tri)
+  GROUP BY user_id)
+"""
+
+TRIANGLE_COUNT = _TRIANGLES + """
+SELECT count(*) AS triangles FROM tri
+"""
+
+TRIANGLES_PER_USER = _TRIANGLES + """
+SELECT user_id, triangles FROM tri_user
+"""
+
+CLUSTERING_COEFFICIENTS = _TRIANGLES + """
+SELECT r.user_id, r.degree, coalesce(t.triangles, 0) AS triangles,
+       2.0 * coalesce(t.triangles, 0) / (r.degree * (r.degree - 1)) AS coefficient
+FROM rdeg r LEFT JOIN tri_user t ON t.user_id = r.user_id
+WHERE r.degree >= 2
+"""
+
+GRAPH_SUMMARY = _TRIANGLES + """
+SELECT (SELECT count(*) FROM fl_users) AS users,
+       (SELECT count(DISTINCT friend_id) FROM darcs) AS listed_ids,
+       (SELECT count(*) FROM darcs WHERE user_id <> friend_id) AS arcs,
+       (SELECT count(*) FROM edges) AS reciprocal_pairs,
+       (SELECT count(*) FROM darcs d WHERE d.user_id <> d.friend_id AND NOT EXISTS (
+          SELECT 1 FROM darcs r WHERE r.user_id = d.friend_id AND r.friend_id = d.user_id)) AS one_way_arcs,
+       (SELECT count(DISTINCT user_id) FROM darcs WHERE user_id = friend_id) AS self_listed,
+       (SELECT count(*) FROM tri) AS triangles,
+       CASE WHEN (SELECT sum(degree * (degree - 1) / 2) FROM rdeg) > 0
+            THEN 3.0 * (SELECT count(*) FROM tri) / (SELECT sum(degree * (degree - 1) / 2) FROM rdeg)
+       END AS transitivity
+"""
+
+CITY_FRIENDSHIP_MATRIX = GRAPH_RELATIONS + """
+SELECT least(pa.city, pb.city) AS city_1, greatest(pa.city, pb.city) AS city_2, count(*) AS friendships
+FROM edges e JOIN profiles pa ON pa.user_id = e.user_a JOIN profiles pb ON pb.user_id = e.user_b
+GROUP BY 1, 2
+"""
+
+FRIEND_AGE_GAP_HISTOGRAM = GRAPH_RELATIONS + """
+SELECT CAST(abs(ga.age - gb.age) AS INTEGER) AS gap, count(*) AS pairs
+FROM edges e JOIN ages ga ON ga.user_id = e.user_a JOIN ages gb ON gb.user_id = e.user_b
+WHERE ga.age IS NOT NULL AND gb.age IS NOT NULL
+GROUP BY 1
+"""
+
+INFER_MISSING_CITY = GRAPH_RELATIONS + """,
+votes AS (
+  SELECT n.user_id, p.city, count(*) AS supporters
+  FROM nbrs n JOIN profiles p ON p.user_id = n.neighbor_id
+  WHERE n.user_id NOT IN (SELECT user_id FROM profiles)
+  GROUP BY n.user_id, p.city)
+SELECT user_id, city, supporters, candidates FROM (
+  SELECT user_id, city, supporters, sum(supporters) OVER (PARTITION BY user_id) AS candidates,
+         row_number() OVER (PARTITION BY user_id ORDER BY supporters DESC, city) AS rn
+  FROM votes)
+WHERE rn = 1
+"""
+
+FRIEND_RECOMMENDATIONS = GRAPH_RELATIONS + """,
+conn AS (SELECT user_id FROM rdeg WHERE degree <= 5000),
+cnt AS (
+  SELECT x.user_id, y.neighbor_id AS candidate_id, count(*) AS common_friends
+  FROM nbrs x JOIN conn c ON c.user_id = x.neighbor_id
+  JOIN nbrs y ON y.user_id = x.neighbor_id
+  WHERE y.neighbor_id <> x.user_id
+  GROUP BY 1, 2),
+cand AS (
+  SELECT * FROM cnt
+  WHERE NOT EXISTS (SELECT 1 FROM darcs d WHERE d.user_id = cnt.user_id AND d.friend_id = cnt.candidate_id)
+    AND NOT EXISTS (SELECT 1 FROM nbrs n WHERE n.user_id = cnt.user_id AND n.neighbor_id = cnt.candidate_id))
+SELECT user_id, candidate_id, common_friends, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY common_friends DESC, candidate_id) AS rank
+  FROM cand)
+WHERE rank <= 10
+"""

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.operators import ages as age_ops
+from amity.operators import approx
 from amity.operators import details as details_ops
 from amity.operators import graph as graph_ops
+from amity.operators import iterative
 from amity.operators import lookups as lookup_ops
 from amity.operators import mutual as mutual_ops
+from amity.operators import neighborhood
+from amity.operators import structure
 from amity.plans import batch_reports
 from amity.plans.friend_graph import FRIEND_LINES, PROFILE_LINES, FriendGraph, read_table
 from amity.session import fresh_path
@@ -265,3 +269,131 @@ def common_friends_any_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookups_by_analyst_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup_ops.lookups_by_analyst_day(_graph(spark, tables_dir).lookups)
+
+
+# --- graph structure ---------------------------------------------------------
+
+def user_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return structure.user_degrees(g.users, g.darcs, g.degrees)
+
+
+def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return structure.degree_distribution(g.users, g.degrees)
+
+
+def top_users_by_friend_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return structure.top_users_by_friend_count(g.users, g.darcs, g.degrees, 10)
+
+
+def dangling_friend_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return structure.dangling_friend_ids(g.users, g.darcs, g.profiles)
+
+
+def triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return structure.triangle_count(structure.edge_triangles(g.edges, g.degrees))
+
+
+def triangles_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return structure.triangles_per_user(structure.edge_triangles(g.edges, g.degrees))
+
+
+def clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    per_user = structure.triangles_per_user(structure.edge_triangles(g.edges, g.degrees))
+    return structure.clustering_coefficients(g.degrees, per_user)
+
+
+def graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    tri = structure.triangle_count(structure.edge_triangles(g.edges, g.degrees))
+    return structure.graph_summary(g.users, g.darcs, g.edges, graph_ops.one_way_arcs(g.darcs),
+                                   g.degrees, tri)
+
+
+# --- iterative algorithms ----------------------------------------------------
+
+def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return iterative.connected_components(g.users, g.neighbors)
+
+
+def _busiest_pair_user(g: FriendGraph) -> int:
+    top = _top_pair(g.mutual)
+    return top[0] if top else -1
+
+
+def hops_from_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Degrees of separation from the first user of the top-ranked pair."""
+    g = _graph(spark, tables_dir)
+    return iterative.hops_from(g.users, g.neighbors, _busiest_pair_user(g))
+
+
+def lookup_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mutual-friendship steps between the two users of every valid lookup, up to six."""
+    g = _graph(spark, tables_dir)
+    pairs = g.lookups.where("valid").select("lookup_id", "user_a", "user_b")
+    return iterative.pair_separation(pairs, g.users, g.neighbors, g.degrees, 6)
+
+
+def k_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return iterative.k_core(g.users, g.neighbors, g.degrees)
+
+
+def label_propagation_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return iterative.label_propagation(g.users, g.neighbors, 5)
+
+
+def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank over distinct arcs between different ids; nodes are owners and listed ids."""
+    g = _graph(spark, tables_dir)
+    arcs = g.darcs.where(F.col("user_id") != F.col("friend_id"))
+    nodes = g.users.unionByName(g.darcs.select(F.col("friend_id").alias("user_id"))).distinct()
+    return iterative.pagerank(nodes, arcs)
+
+
+# --- neighbourhoods ------------------------------------------------------------
+
+def city_friendship_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return neighborhood.city_friendship_matrix(g.edges, g.profiles)
+
+
+def friend_age_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return neighborhood.friend_age_gap_histogram(g.edges, g.ages)
+
+
+def infer_missing_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return neighborhood.infer_missing_city(g.users, g.edges, g.profiles)
+
+
+def friend_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return neighborhood.friend_recommendations(g.edges, g.darcs, g.degrees, k=10, max_connector=5000)
+
+
+# --- approximate reports -------------------------------------------------------
+
+def two_hop_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return approx.two_hop_reach(g.users, g.edges)
+
+
+def triangle_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangle estimate from a 90% hash sample of the edges."""
+    g = _graph(spark, tables_dir)
+    return approx.triangle_estimate(g.edges, g.degrees, keep=0.9)
+
+
+def similar_friend_lists_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return approx.similar_friend_lists(g.darcs, g.sizes)

@@ -47,6 +47,18 @@ CASES = {
                                           ref.MUTUAL_FRIEND_DETAILS_FOR_LOOKUPS),
     "common_friends_any_pair": (reports.common_friends_any_pair, ref.COMMON_FRIENDS_ANY_PAIR),
     "lookups_by_analyst_day": (reports.lookups_by_analyst_day, ref.LOOKUPS_BY_ANALYST_DAY),
+    "user_degrees": (reports.user_degrees, ref.USER_DEGREES),
+    "degree_distribution": (reports.degree_distribution, ref.DEGREE_DISTRIBUTION),
+    "top_users_by_friend_count": (reports.top_users_by_friend_count, ref.TOP_USERS_BY_FRIEND_COUNT),
+    "dangling_friend_ids": (reports.dangling_friend_ids, ref.DANGLING_FRIEND_IDS),
+    "triangle_count": (reports.triangle_count, ref.TRIANGLE_COUNT),
+    "triangles_per_user": (reports.triangles_per_user, ref.TRIANGLES_PER_USER),
+    "clustering_coefficients": (reports.clustering_coefficients, ref.CLUSTERING_COEFFICIENTS),
+    "graph_summary": (reports.graph_summary, ref.GRAPH_SUMMARY),
+    "city_friendship_matrix": (reports.city_friendship_matrix, ref.CITY_FRIENDSHIP_MATRIX),
+    "friend_age_gap_histogram": (reports.friend_age_gap_histogram, ref.FRIEND_AGE_GAP_HISTOGRAM),
+    "infer_missing_city": (reports.infer_missing_city, ref.INFER_MISSING_CITY),
+    "friend_recommendations": (reports.friend_recommendations, ref.FRIEND_RECOMMENDATIONS),
 }
 
 
