@@ -66,7 +66,7 @@ class FriendGraph:
 
     @cached_property
     def darcs(self) -> DataFrame:
-        return graph_ops.distinct_arcs(self.arcs)
+        return friend_lines.friend_sets(self.friend_line_rows)
 
     @cached_property
     def sizes(self) -> DataFrame:

@@ -475,3 +475,43 @@ SELECT user_id, candidate_id, common_friends, CAST(rank AS INTEGER) AS rank FROM
   FROM cand)
 WHERE rank <= 10
 """
+
+FRIEND_LINES_STREAM_INGEST = READ_FRIEND_LISTS
+MUTUAL_FRIENDS_INCREMENTAL = MUTUAL_FRIENDS
+PROFILE_UPSERTS_STREAM = READ_PROFILES
+PAIR_LOOKUP_STREAM_ANSWERS = PAIR_LOOKUP_ANSWERS
+
+LOOKUPS_PER_HOUR = GRAPH_RELATIONS + """
+SELECT time_bucket(INTERVAL 1 HOUR, requested_at) AS window_start,
+       count(*) FILTER (WHERE received_at < time_bucket(INTERVAL 1 HOUR, requested_at) + INTERVAL 2 HOUR)
+         AS on_time,
+       count(*) FILTER (WHERE received_at >= time_bucket(INTERVAL 1 HOUR, requested_at) + INTERVAL 2 HOUR)
+         AS late
+FROM lookups GROUP BY 1
+"""
+
+MOST_LOOKED_UP_USERS = GRAPH_RELATIONS + """,
+named AS (
+  SELECT user_a AS user_id FROM lookups WHERE valid
+  UNION ALL SELECT user_b FROM lookups WHERE valid AND user_b <> user_a)
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) AS INTEGER) AS rank,
+       user_id, count(*) AS lookups
+FROM named GROUP BY user_id ORDER BY rank LIMIT 10
+"""
+
+ANALYST_SESSIONS = GRAPH_RELATIONS + """,
+ordered AS (
+  SELECT requested_by, requested_at,
+         CASE WHEN lag(requested_at) OVER (PARTITION BY requested_by ORDER BY requested_at) IS NULL
+                OR requested_at - lag(requested_at) OVER (PARTITION BY requested_by ORDER BY requested_at)
+                   >= INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS starts
+  FROM lookups WHERE requested_by IS NOT NULL),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY requested_by ORDER BY requested_at
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM ordered)
+SELECT requested_by, min(requested_at) AS session_start, max(requested_at) AS session_end,
+       count(*) AS lookups
+FROM numbered GROUP BY requested_by, session_no
+"""

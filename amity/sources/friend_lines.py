@@ -35,11 +35,13 @@ def _entries_text(second_field: Column) -> Column:
     return F.filter(stripped, lambda t: t != F.lit(""))
 
 
-def parse_friend_lines(raw: DataFrame) -> DataFrame:
+def parse_friend_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Parse every physical line; ``reason`` is null for a valid line.
 
     Columns: source_file, byte_offset, line, landed_at, user_id, friends, reason.
-    ``user_id`` and ``friends`` are set only for valid lines.
+    ``user_id`` and ``friends`` are set only for valid lines. ``dedupe=False``
+    skips the physical-line de-duplication, for streams that de-duplicate
+    with their own state.
     """
     fields = F.split(F.col("line"), "\t", -1)
     first = strip_chars(F.get(fields, 0), FRIEND_ID_PAD)
@@ -50,7 +52,7 @@ def parse_friend_lines(raw: DataFrame) -> DataFrame:
         .when(~is_int64_text(first), F.lit("bad_user_id"))
         .when(~F.forall(entries, is_int64_text), F.lit("bad_friend_id"))
     )
-    parsed = physical_lines(raw).select(
+    parsed = (physical_lines(raw) if dedupe else raw).select(
         "source_file", "byte_offset", "line", "landed_at",
         first.alias("_first"), entries.alias("_entries"), reason.alias("reason"))
     valid = F.col("reason").isNull()
@@ -84,8 +86,23 @@ def read_friend_lists(raw: DataFrame) -> DataFrame:
 
 
 def friend_list_users(raw: DataFrame) -> DataFrame:
-    """Ids owning at least one valid line (the users of the friend-list table)."""
-    return valid_friend_lines(raw).select("user_id").distinct()
+    """Ids owning at least one valid line (the users of the friend-list table).
+
+    Repeated deliveries of a line cannot change a set of ids, so this skips the
+    physical-line de-duplication shuffle.
+    """
+    return (parse_friend_lines(raw, dedupe=False).where(F.col("reason").isNull())
+            .select("user_id").distinct())
+
+
+def friend_sets(raw: DataFrame) -> DataFrame:
+    """Distinct (user_id, friend_id) over all valid lines: lists read as sets.
+
+    A repeated delivery only repeats arcs, which ``distinct`` removes anyway,
+    so the physical-line de-duplication shuffle is skipped.
+    """
+    return (parse_friend_lines(raw, dedupe=False).where(F.col("reason").isNull())
+            .select("user_id", F.explode("friends").alias("friend_id")).distinct())
 
 
 def friend_arcs(raw: DataFrame) -> DataFrame:

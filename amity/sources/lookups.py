@@ -18,15 +18,15 @@ def distinct_lookups(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["lookup_id"])
 
 
-def parse_lookups(raw: DataFrame) -> DataFrame:
-    """Distinct lookups with parsed ids.
+def parse_lookups(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Distinct lookups with parsed ids (``dedupe=False`` for already de-duplicated streams).
 
     Adds ``id_a``/``id_b`` (null when invalid), ``valid`` (both ids valid) and
     the ordered pair ``user_a`` <= ``user_b`` (null unless valid).
     """
     a = parse_int64("person_a")
     b = parse_int64("person_b")
-    df = distinct_lookups(raw).select(
+    df = (distinct_lookups(raw) if dedupe else raw).select(
         "lookup_id", "requested_at", "received_at", "person_a", "person_b", "requested_by",
         a.alias("id_a"), b.alias("id_b"))
     valid = F.col("id_a").isNotNull() & F.col("id_b").isNotNull()

@@ -22,7 +22,7 @@ PROFILE_FIELDS = ["first_name", "last_name", "street", "city", "state",
 PROFILE_REJECT_REASONS = ("blank", "field_count", "bad_user_id")
 
 
-def parse_profile_lines(raw: DataFrame) -> DataFrame:
+def parse_profile_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Parse every physical line; ``reason`` is null for a valid line.
 
     One trailing carriage return is removed and empty fields at the end are
@@ -36,7 +36,7 @@ def parse_profile_lines(raw: DataFrame) -> DataFrame:
         .when(F.size(fields) != 10, F.lit("field_count"))
         .when(~is_int64_text(first), F.lit("bad_user_id"))
     )
-    parsed = physical_lines(raw).select(
+    parsed = (physical_lines(raw) if dedupe else raw).select(
         "source_file", "byte_offset", "line", "landed_at",
         fields.alias("_fields"), first.alias("_first"), reason.alias("reason"))
     valid = F.col("reason").isNull()

@@ -6,6 +6,7 @@ import pytest
 
 from amity.plans import reference_sql as ref
 from amity.plans import reports
+from amity.plans import stream_reports
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = {
@@ -59,6 +60,13 @@ CASES = {
     "friend_age_gap_histogram": (reports.friend_age_gap_histogram, ref.FRIEND_AGE_GAP_HISTOGRAM),
     "infer_missing_city": (reports.infer_missing_city, ref.INFER_MISSING_CITY),
     "friend_recommendations": (reports.friend_recommendations, ref.FRIEND_RECOMMENDATIONS),
+    "friend_lines_stream_ingest": (stream_reports.friend_lines_stream_ingest, ref.FRIEND_LINES_STREAM_INGEST),
+    "mutual_friends_incremental": (stream_reports.mutual_friends_incremental, ref.MUTUAL_FRIENDS_INCREMENTAL),
+    "profile_upserts_stream": (stream_reports.profile_upserts_stream, ref.PROFILE_UPSERTS_STREAM),
+    "pair_lookup_stream_answers": (stream_reports.pair_lookup_stream_answers, ref.PAIR_LOOKUP_STREAM_ANSWERS),
+    "lookups_per_hour": (stream_reports.lookups_per_hour, ref.LOOKUPS_PER_HOUR),
+    "most_looked_up_users": (stream_reports.most_looked_up_users, ref.MOST_LOOKED_UP_USERS),
+    "analyst_sessions": (stream_reports.analyst_sessions, ref.ANALYST_SESSIONS),
 }
 
 
