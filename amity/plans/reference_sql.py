@@ -515,3 +515,24 @@ SELECT requested_by, min(requested_at) AS session_start, max(requested_at) AS se
        count(*) AS lookups
 FROM numbered GROUP BY requested_by, session_no
 """
+
+INGEST_AUDIT = GRAPH_RELATIONS + """,
+files AS (
+  SELECT 'friend_list_lines' AS table_name, source_file, max(landed_at) AS landed_at, count(*) AS rows,
+         count(DISTINCT byte_offset) AS physical_lines
+  FROM friend_list_lines GROUP BY source_file
+  UNION ALL
+  SELECT 'profile_lines', source_file, max(landed_at), count(*), count(DISTINCT byte_offset)
+  FROM profile_lines GROUP BY source_file),
+rej AS (
+  SELECT 'friend_list_lines' AS table_name, source_file, count(*) AS n
+  FROM fl_parsed WHERE reason IS NOT NULL GROUP BY source_file
+  UNION ALL
+  SELECT 'profile_lines', source_file, count(*) FROM pl_parsed WHERE reason IS NOT NULL GROUP BY source_file)
+SELECT f.table_name, f.source_file,
+       CAST(regexp_extract(f.source_file, 'export=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS export_date,
+       f.landed_at, f.rows, f.physical_lines, coalesce(r.n, 0) AS rejected_lines,
+       f.landed_at >= CAST(CAST(regexp_extract(f.source_file, 'export=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE)
+                           + INTERVAL 2 DAY AS TIMESTAMP) AT TIME ZONE 'UTC' AS late
+FROM files f LEFT JOIN rej r ON r.table_name = f.table_name AND r.source_file = f.source_file
+"""

@@ -16,6 +16,7 @@ from amity.operators import approx
 from amity.operators import details as details_ops
 from amity.operators import graph as graph_ops
 from amity.operators import iterative
+from amity.operators import learning
 from amity.operators import lookups as lookup_ops
 from amity.operators import mutual as mutual_ops
 from amity.operators import neighborhood
@@ -23,7 +24,7 @@ from amity.operators import structure
 from amity.plans import batch_reports
 from amity.plans.friend_graph import FRIEND_LINES, PROFILE_LINES, FriendGraph, read_table
 from amity.session import fresh_path
-from amity.sources import friend_lines, profile_lines, text
+from amity.sources import audit, friend_lines, profile_lines, text
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> FriendGraph:
@@ -397,3 +398,23 @@ def triangle_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_friend_lists_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
     return approx.similar_friend_lists(g.darcs, g.sizes)
+
+
+def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per input file: rows, physical lines, rejected lines and whether it landed late."""
+    return audit.ingest_audit(read_table(spark, tables_dir, FRIEND_LINES),
+                              read_table(spark, tables_dir, PROFILE_LINES))
+
+
+# --- learned models --------------------------------------------------------------
+
+def birth_year_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Birth years predicted from friends' years for unlabelled and held-out users."""
+    g = _graph(spark, tables_dir)
+    return learning.birth_year_imputation(g.users, g.darcs, g.edges, g.ages, as_of_year=2019)
+
+
+def friendship_link_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores for non-friend pairs at distance two, from a logistic model."""
+    g = _graph(spark, tables_dir)
+    return learning.friendship_link_prediction(g.edges, g.darcs, g.degrees, g.profiles, g.ages)

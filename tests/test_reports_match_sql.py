@@ -67,6 +67,7 @@ CASES = {
     "lookups_per_hour": (stream_reports.lookups_per_hour, ref.LOOKUPS_PER_HOUR),
     "most_looked_up_users": (stream_reports.most_looked_up_users, ref.MOST_LOOKED_UP_USERS),
     "analyst_sessions": (stream_reports.analyst_sessions, ref.ANALYST_SESSIONS),
+    "ingest_audit": (reports.ingest_audit, ref.INGEST_AUDIT),
 }
 
 
