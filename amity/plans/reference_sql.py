@@ -536,3 +536,53 @@ SELECT f.table_name, f.source_file,
                            + INTERVAL 2 DAY AS TIMESTAMP) AT TIME ZONE 'UTC' AS late
 FROM files f LEFT JOIN rej r ON r.table_name = f.table_name AND r.source_file = f.source_file
 """
+
+CONNECTED_COMPONENTS = GRAPH_RELATIONS + """,
+cc AS MATERIALIZED (
+  WITH RECURSIVE lab(user_id, label) USING KEY (user_id) AS (
+    SELECT user_id, user_id FROM fl_users
+    UNION
+    (SELECT n.user_id, min(c.label) AS label
+     FROM lab c JOIN nbrs n ON n.neighbor_id = c.user_id
+     JOIN recurring.lab r ON r.user_id = n.user_id
+     GROUP BY n.user_id, r.label
+     HAVING min(c.label) < r.label))
+  SELECT user_id, label FROM lab)
+SELECT user_id, label AS component_id, count(*) OVER (PARTITION BY label) AS size FROM cc
+"""
+
+HOPS_FROM_USER = GRAPH_RELATIONS + """,
+src AS (
+  SELECT user_a AS s FROM mutual ORDER BY len(mutual_friends) DESC, user_a, user_b LIMIT 1),
+hops AS MATERIALIZED (
+  WITH RECURSIVE bfs(user_id, hops) USING KEY (user_id) AS (
+    SELECT u.user_id, 0 FROM fl_users u JOIN src ON u.user_id = src.s
+    UNION
+    (SELECT n.neighbor_id, min(b.hops) + 1
+     FROM bfs b JOIN nbrs n ON n.user_id = b.user_id
+     WHERE n.neighbor_id NOT IN (SELECT user_id FROM recurring.bfs)
+     GROUP BY n.neighbor_id))
+  SELECT user_id, hops FROM bfs)
+SELECT user_id, CAST(hops AS INTEGER) AS hops FROM hops
+"""
+
+
+def _label_rounds(rounds: int) -> str:
+    """Chained CTEs for synchronous label propagation, one CTE per round."""
+    parts = ["lp0 AS (SELECT user_id, user_id AS label FROM fl_users)"]
+    for i in range(1, rounds + 1):
+        parts.append(f"""lp{i} AS (
+  SELECT u.user_id, coalesce(b.label, u.label) AS label
+  FROM lp{i - 1} u LEFT JOIN (
+    SELECT user_id, label FROM (
+      SELECT n.user_id, l.label, row_number() OVER (PARTITION BY n.user_id
+                                                 ORDER BY count(*) DESC, l.label) AS rn
+      FROM nbrs n JOIN lp{i - 1} l ON l.user_id = n.neighbor_id
+      GROUP BY n.user_id, l.label)
+    WHERE rn = 1) b ON b.user_id = u.user_id)""")
+    return ",\n".join(parts)
+
+
+LABEL_PROPAGATION_COMMUNITIES = GRAPH_RELATIONS + ",\n" + _label_rounds(5) + """
+SELECT user_id, label AS community FROM lp5
+"""

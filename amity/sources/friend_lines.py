@@ -29,10 +29,14 @@ def physical_lines(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(LINE_KEY)
 
 
-def _entries_text(second_field: Column) -> Column:
-    tokens = F.split(F.coalesce(second_field, F.lit("")), ",", -1)
-    stripped = F.transform(tokens, lambda t: strip_chars(t, FRIEND_ID_PAD))
-    return F.filter(stripped, lambda t: t != F.lit(""))
+def _list_text(second_field: Column) -> Column:
+    """The list with spaces and carriage returns around entries removed and empty entries
+    dropped, as plain regex rewrites (code-generated, no per-entry lambdas)."""
+    s = F.coalesce(second_field, F.lit(""))
+    s = F.regexp_replace(s, "[ \r]*,[ \r]*", ",")
+    s = F.regexp_replace(s, "^[ \r]+|[ \r]+$", "")
+    s = F.regexp_replace(s, ",{2,}", ",")
+    return F.regexp_replace(s, "^,|,$", "")
 
 
 def parse_friend_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -42,26 +46,42 @@ def parse_friend_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     ``user_id`` and ``friends`` are set only for valid lines. ``dedupe=False``
     skips the physical-line de-duplication, for streams that de-duplicate
     with their own state.
+
+    After normalization no entry is empty, so a valid list holds only digits
+    and commas (a flat character class, linear even for lists of thousands of
+    entries); casting it as a whole to ``array<bigint>`` leaves a null exactly
+    where an entry overflows 64 bits.
     """
     fields = F.split(F.col("line"), "\t", -1)
     first = strip_chars(F.get(fields, 0), FRIEND_ID_PAD)
-    entries = _entries_text(F.get(fields, 1))
+    listed = _list_text(F.get(fields, 1))
+    parsed = raw.select(
+        "source_file", "byte_offset", "line", "landed_at", fields.alias("_fields"),
+        first.alias("_first"), listed.alias("_list"))
+    ids = F.when(F.col("_list") == F.lit(""), F.array().cast("array<bigint>")).otherwise(
+        F.split("_list", ",", -1).try_cast("array<bigint>"))
+    parsed = parsed.select("*", ids.alias("_ids"))
+    # an entry that overflows casts to null; array_join marks it with "-", which no digit run holds
+    entries_ok = (F.col("_list").rlike("^[0-9,]*$")
+                  & ~F.array_join("_ids", ",", "-").contains("-"))
     reason = (
         F.when(is_blank("line"), F.lit("blank"))
-        .when(F.size(fields) > 2, F.lit("extra_field"))
-        .when(~is_int64_text(first), F.lit("bad_user_id"))
-        .when(~F.forall(entries, is_int64_text), F.lit("bad_friend_id"))
+        .when(F.size("_fields") > 2, F.lit("extra_field"))
+        .when(~is_int64_text("_first"), F.lit("bad_user_id"))
+        .when(~F.coalesce(entries_ok, F.lit(False)), F.lit("bad_friend_id"))
     )
-    parsed = (physical_lines(raw) if dedupe else raw).select(
-        "source_file", "byte_offset", "line", "landed_at",
-        first.alias("_first"), entries.alias("_entries"), reason.alias("reason"))
+    parsed = parsed.select("*", reason.alias("reason"))
     valid = F.col("reason").isNull()
-    return parsed.select(
+    out = parsed.select(
         "source_file", "byte_offset", "line", "landed_at",
         F.when(valid, F.col("_first").try_cast("bigint")).alias("user_id"),
-        F.when(valid, F.transform("_entries", lambda t: t.try_cast("bigint"))).alias("friends"),
+        F.when(valid, F.col("_ids")).alias("friends"),
         "reason",
     )
+    # De-duplicating after parsing also materializes the parsed lists in the
+    # shuffle, so a later explode reads a column instead of re-running the parse
+    # for every entry of a long line.
+    return physical_lines(out) if dedupe else out
 
 
 def valid_friend_lines(raw: DataFrame) -> DataFrame:
@@ -88,21 +108,20 @@ def read_friend_lists(raw: DataFrame) -> DataFrame:
 def friend_list_users(raw: DataFrame) -> DataFrame:
     """Ids owning at least one valid line (the users of the friend-list table).
 
-    Repeated deliveries of a line cannot change a set of ids, so this skips the
-    physical-line de-duplication shuffle.
+    Built on the same de-duplicated parsed lines as the arcs, so one query
+    parses and shuffles the lines once (the exchange is reused).
     """
-    return (parse_friend_lines(raw, dedupe=False).where(F.col("reason").isNull())
-            .select("user_id").distinct())
+    return valid_friend_lines(raw).select("user_id").distinct()
 
 
 def friend_sets(raw: DataFrame) -> DataFrame:
     """Distinct (user_id, friend_id) over all valid lines: lists read as sets.
 
-    A repeated delivery only repeats arcs, which ``distinct`` removes anyway,
-    so the physical-line de-duplication shuffle is skipped.
+    Entries repeated within a line are dropped before the explode, so fewer
+    rows reach the ``distinct`` shuffle.
     """
-    return (parse_friend_lines(raw, dedupe=False).where(F.col("reason").isNull())
-            .select("user_id", F.explode("friends").alias("friend_id")).distinct())
+    return (valid_friend_lines(raw)
+            .select("user_id", F.explode(F.array_distinct("friends")).alias("friend_id")).distinct())
 
 
 def friend_arcs(raw: DataFrame) -> DataFrame:

@@ -68,6 +68,10 @@ CASES = {
     "most_looked_up_users": (stream_reports.most_looked_up_users, ref.MOST_LOOKED_UP_USERS),
     "analyst_sessions": (stream_reports.analyst_sessions, ref.ANALYST_SESSIONS),
     "ingest_audit": (reports.ingest_audit, ref.INGEST_AUDIT),
+    "connected_components": (reports.connected_components, ref.CONNECTED_COMPONENTS),
+    "hops_from_user": (reports.hops_from_user, ref.HOPS_FROM_USER),
+    "label_propagation_communities": (reports.label_propagation_communities,
+                                      ref.LABEL_PROPAGATION_COMMUNITIES),
 }
 
 
