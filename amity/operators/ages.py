@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from amity.functions.ids import parse_int32
 from amity.operators.ordering import global_rank, top_k
+from amity.operators.skew import salted_join
 
 
 def ranking_order():
@@ -40,9 +41,14 @@ def user_ages(profiles: DataFrame, as_of_year: int | None = None) -> DataFrame:
 
 
 def friend_ages(arcs: DataFrame, ages: DataFrame) -> DataFrame:
-    """Each list entry with its friend's age (null when unknown); a left join keeps every entry."""
+    """Each list entry with its friend's age (null when unknown); a left join keeps every entry.
+
+    An account listed by most users makes ``friend_id`` a hot key, so the
+    join spreads hot keys over several tasks (:func:`salted_join`).
+    """
     lookup = ages.select(F.col("user_id").alias("friend_id"), "age")
-    return arcs.join(lookup, "friend_id", "left").select("user_id", "friend_id", "age")
+    return salted_join(arcs.select("user_id", "friend_id"), lookup, ["friend_id"], "left").select(
+        "user_id", "friend_id", "age")
 
 
 def average_friend_age(arcs: DataFrame, ages: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def friend_age_coverage(arcs: DataFrame, profiles: DataFrame, ages: DataFrame) -
     """Per user: entries without a profile, with a profile but no usable date, and known."""
     lookup = ages.select(F.col("user_id").alias("friend_id"), "age",
                          F.lit(True).alias("_has_profile"))
-    joined = arcs.join(lookup, "friend_id", "left")
+    joined = salted_join(arcs.select("user_id", "friend_id"), lookup, ["friend_id"], "left")
     return joined.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("friend_count"),
         F.count_if(F.col("_has_profile").isNull()).alias("without_profile"),
