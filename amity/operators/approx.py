@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.operators.graph import neighbors, shared_members
+from amity.operators.skew import hot_keys
 
 
-def two_hop_reach(users: DataFrame, edges: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def two_hop_reach(users: DataFrame, edges: DataFrame, lg_config_k: int = 12,
+                  hot_share: float = 0.001) -> DataFrame:
     """Estimated number of distinct users within two edges of each user (the user excluded).
 
     Each user c contributes a HyperLogLog sketch of {c} and its neighbours;
@@ -20,7 +22,15 @@ def two_hop_reach(users: DataFrame, edges: DataFrame, lg_config_k: int = 12) ->
     members = nb.unionByName(nb.select("user_id", F.col("user_id").alias("neighbor_id")).distinct())
     sketch = members.groupBy(F.col("user_id").alias("c")).agg(
         F.hll_sketch_agg("neighbor_id", lg_config_k).alias("sk"))
-    reach = (nb.select("user_id", F.col("neighbor_id").alias("c")).join(sketch, "c")
+    via = nb.select("user_id", F.col("neighbor_id").alias("c"))
+    # A hub's sketch would be copied into one shuffled row per neighbour. Sketches of
+    # hot connectors (at most 1 / hot_share of them, each at most 2^lg_config_k
+    # bytes) are broadcast instead, and the copies merge map-side.
+    hot = hot_keys(via, ["c"], hot_share)
+    hot_sketch = F.broadcast(sketch.join(F.broadcast(hot), "c").drop("_hot"))
+    cold_rows = via.join(F.broadcast(hot), "c", "left_anti").join(sketch, "c")
+    hot_rows = via.join(hot_sketch, "c")
+    reach = (cold_rows.unionByName(hot_rows)
              .groupBy("user_id").agg(F.hll_union_agg("sk").alias("u"))
              .select("user_id", (F.hll_sketch_estimate("u") - 1).cast("double").alias("reach_estimate")))
     return (users.join(reach, "user_id", "left")
