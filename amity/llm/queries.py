@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.llm import bpe, language, warc
+from amity.llm import bpe, language, quality, warc
 from amity.llm.common import table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -30,3 +30,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every web page as found again in newly written web archives."""
     return warc.archive_round_trip(table(spark, tables_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that aren't held out."""
+    return quality.document_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
