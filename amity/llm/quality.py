@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled texts that the classifier is fitted on, at most, and the letters read of them in total.
+#: Labelled texts that the classifier is fitted on, at most.
 FIT_TEXTS = 4000
 #: Width of a word vector, non-zero places of a random vector, neighbours on each side.
 WIDTH, PLACES, REACH = 64, 4, 2
@@ -179,14 +179,15 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 7) -> QualityModel:
     return model
 
 
-def fit_quality(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> QualityModel | None:
-    """Fit on at most ``fit_texts`` rows of ``id``, ``text`` and ``label``, chosen by a hash of the id.
+def fit_quality(texts: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS) -> QualityModel | None:
+    """Fit on at most ``fit_texts`` labelled rows, chosen by a hash of their id.
 
-    Returns None if the rows don't hold both labels.
+    ``texts`` has ``id`` and ``text``, ``labels`` has ``id`` and ``label``;
+    labels other than 0 and 1 are ignored. Returns None without both labels.
     """
-    usable = labelled.where("label in (0, 1)")
-    chosen = usable.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(fit_texts)
-    sample = usable.join(F.broadcast(chosen), "id").select("id", F.coalesce("text", F.lit("")).alias("text"), "label")
+    # Choosing among the labels first keeps the texts out of every shuffle.
+    chosen = labels.where("label in (0, 1)").orderBy(F.xxhash64("id"), "id", "label").limit(fit_texts)
+    sample = texts.join(F.broadcast(chosen), "id").select("id", F.coalesce("text", F.lit("")).alias("text"), "label")
     rows = sample.toPandas().sort_values("id")  # bounded by fit_texts
     return fit(rows["text"].tolist(), rows["label"].to_numpy()) if rows["label"].nunique() == 2 else None
 
@@ -218,8 +219,8 @@ def document_quality(docs: DataFrame, labels: DataFrame, fit_texts: int = FIT_TE
     held_out = F.col("crc") % 4 == 2
     crc = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     known = labels.select("doc_id", F.col("quality").alias("label")).where(crc % 4 != 2)
-    model = fit_quality(docs.select("doc_id", "text").join(known, "doc_id").withColumnRenamed("doc_id", "id"), fit_texts)
     rows = docs.select(F.col("doc_id").alias("id"), "text")
+    model = fit_quality(rows, known.withColumnRenamed("doc_id", "id"), fit_texts)
     scored = score_quality(rows, model) if model else rows.select("id", F.lit(0.5).alias("score"))
     return (scored.withColumnRenamed("id", "doc_id").withColumn("crc", F.coalesce(crc, F.lit(0)))
             .select("doc_id", held_out.alias("held_out"), "score",
