@@ -27,6 +27,8 @@ MARK = "WARC/1.0\r\n"
 RECORD_END = "\r\n\r\n"
 #: Payloads from this size on are stored once and revisited.
 REVISIT_FROM = 1000
+#: Tables of ids up to this length are sent to every task (two numbers a row).
+BROADCAST_ROWS = 1_000_000
 
 
 def archive_records(pages: DataFrame, revisit_from: int = REVISIT_FROM) -> DataFrame:
@@ -39,16 +41,18 @@ def archive_records(pages: DataFrame, revisit_from: int = REVISIT_FROM) -> DataF
     ``page_id``; a repeated row gives a repeated record.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
-    rows = pages.select("page_id", "url", payload.alias("payload")).withColumns(
-        {"size": F.octet_length("payload").cast("long"), "digest": F.sha1(F.col("payload").cast("binary"))})
-    stored = (pages.select("page_id", payload.alias("payload"))
-              .where(F.octet_length("payload") >= revisit_from)
-              .select("page_id", F.sha1(F.col("payload").cast("binary")).alias("digest"))
-              .groupBy("digest").agg(F.max("page_id").alias("stored_as"), F.min("page_id").alias("least"))
+    digest = F.sha1(F.col("payload").cast("binary"))
+    rows = pages.select("page_id", "url", payload.alias("payload"))
+    large = rows.where(F.octet_length("payload") >= revisit_from).select("page_id", digest.alias("digest"))
+    stored = (large.groupBy("digest").agg(F.max("page_id").alias("stored_as"), F.min("page_id").alias("least"))
               .where("stored_as > least").drop("least"))
     # A digest may be shared by a large part of all pages, so its rows are dealt over several tasks.
-    marked = salted_left_join(rows, stored, ["digest"], F.col("page_id")).withColumn(
-        "revisit", F.coalesce((F.col("stored_as") != F.col("page_id")) & (F.col("size") >= revisit_from), F.lit(False)))
+    revisits = staged(salted_left_join(large, stored, ["digest"], F.col("page_id"))
+                      .where("stored_as != page_id").select("page_id", "stored_as").distinct(), "warc-revisits")
+    # Few pages are revisits as a rule; then the pages themselves needn't be shuffled.
+    few = revisits.count() <= BROADCAST_ROWS
+    marked = rows.join(F.broadcast(revisits) if few else revisits, "page_id", "left").withColumns(
+        {"revisit": F.col("stored_as").isNotNull() & (F.octet_length("payload") >= revisit_from), "digest": digest})
 
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
@@ -74,22 +78,30 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = REVISIT_FROM
     archive_records(pages, revisit_from).select("record").write.option("lineSep", RECORD_END).text(path)
 
 
-def _candidates(spark: SparkSession, path: str) -> DataFrame:
-    """Every record mark of every file with the bytes up to the next mark.
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """The bytes between record marks: ``value``, numbered by ``n`` in file order within each byte range.
 
-    Columns: ``file``, ``block`` (where the byte range of the task starts),
-    ``at`` (offset of the mark), ``next`` (offset after the record that the
-    header describes, null if it isn't a header), the header's fields,
-    ``value`` (the bytes after the mark), ``skip`` (bytes of the header) and
-    ``whole`` (no mark lies inside the payload).
+    Scans of the same folder in one session split the files alike, so ``n``
+    names the same bytes each time.
+    """
+    return spark.read.option("lineSep", MARK).text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("n"))
+
+
+def _candidates(scan: DataFrame) -> DataFrame:
+    """Every record mark of every file as a possible record, without the payload.
+
+    Columns: ``n``, ``file``, ``block`` (where the byte range of the task
+    starts), ``at`` (offset of the mark), ``next`` (offset after the record
+    that the header describes, null if it isn't a header), the header's
+    fields, ``skip`` (bytes of the header), ``content`` (bytes of the payload)
+    and ``whole`` (no mark lies inside the payload).
     """
     mark = F.lit(len(MARK)).cast("long")
     number = lambda name, digits: F.expr(f"try_cast(regexp_extract(head, '(?m)^{name}{digits}', 1) as long)")
     text = lambda name, rest: F.nullif(F.regexp_extract("head", f"(?m)^{name}: {rest}", 1), F.lit(""))
-    rows = (spark.read.option("lineSep", MARK).text(path)
-            .select("value", F.col("_metadata.file_path").alias("file"),
-                    F.col("_metadata.file_block_start").alias("block"),
-                    F.monotonically_increasing_id().alias("n"))
+    rows = (scan
             .withColumns({"size": F.octet_length("value") + mark, "head": F.substring_index("value", RECORD_END, 1)})
             .withColumns({"skip": F.octet_length("head") + F.lit(len(RECORD_END)),
                           "content": number("Content-Length", ": ([0-9]+)"),
@@ -99,9 +111,10 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
                           "page_id": number("WARC-Record-ID", ": <urn:page:(-?[0-9]+)>"),
                           "refers_to": number("WARC-Refers-To", ": <urn:page:(-?[0-9]+)>")})
             .withColumn("whole", F.coalesce(F.col("size") - mark >= F.col("skip") + F.col("content"), F.lit(False)))
-            .withColumn("payload", F.when(F.col("whole"), F.expr(
-                "substring(cast(value as binary), cast(skip + 1 as int), cast(content as int))")))
-            .withColumn("payload_sha1", F.sha1("payload")).drop("head"))
+            .withColumn("payload_sha1", F.when(F.col("whole"), F.sha1(F.expr(
+                "substring(cast(value as binary), cast(skip + 1 as int), cast(content as int))"))))
+            .drop("head", "value"))
+    rows = staged(rows, "warc-candidates")
     # Offsets are sums of sizes: over the ranges before this one, and over the marks before in the same range.
     bases = rows.groupBy("file", "block").agg(F.sum("size").alias("bytes")).select("file", "block", F.coalesce(
         F.sum("bytes").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)),
@@ -110,7 +123,7 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
     return (rows.withColumn("before", before).join(bases, ["file", "block"])
             .withColumn("at", F.col("base") + F.col("before") - mark).where("at >= 0")
             .withColumn("next", F.col("at") + mark + F.col("skip") + F.col("content") + F.lit(len(RECORD_END)))
-            .drop("n", "size", "base", "before"))
+            .drop("size", "base", "before"))
 
 
 def _exits(links: pd.DataFrame) -> pd.DataFrame:
@@ -159,36 +172,43 @@ def record_starts(links: DataFrame) -> DataFrame:
         _reached, "file string, block long, at long")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Records of all WARC files in a folder, in no order.
 
     Columns: ``page_id``, ``record_type``, ``url``, ``refers_to``,
     ``declared_sha1``, ``payload_bytes``, ``payload_sha1`` (of the bytes read)
-    and ``payload`` (binary). Record marks inside a payload belong to it.
-    Bytes after a broken record, up to the end of its file, are not records.
+    and, with ``payloads``, the binary ``payload``. Record marks inside a
+    payload belong to it. Bytes after a broken record, up to the end of its
+    file, are not records.
     """
-    columns = ["page_id", "record_type", "url", "refers_to", "declared_sha1"]
-    found = _candidates(spark, path)
-    links = staged(found.select("file", "block", "at", "next"), "warc-links")
-    starts = staged(record_starts(links), "warc-records").withColumn("record", F.lit(True))
-    rows = found.join(starts, ["file", "block", "at"], "left")
-    plain = rows.where("record and whole").select(
-        *columns, F.col("content").alias("payload_bytes"), "payload_sha1", "payload")
+    fields = ["page_id", "record_type", "url", "refers_to", "declared_sha1"]
+    scan = _scan(spark, path)
+    found = staged(_candidates(scan), "warc-candidates")
+    starts = record_starts(found.select("file", "block", "at", "next")).withColumn("record", F.lit(True))
+    found = staged(found.join(starts, ["file", "block", "at"], "left"), "warc-records")
+    plain = found.where("record and whole")
+    records = plain.select(*fields, F.col("content").alias("payload_bytes"), "payload_sha1")
+    if payloads:
+        records = plain.join(scan.select("n", "value"), "n").select(*fields, F.col("content").alias("payload_bytes"), "payload_sha1", F.expr(
+            "substring(cast(value as binary), cast(skip + 1 as int), cast(content as int)) as payload"))
+
     # Payloads that hold marks: put the pieces together again.
+    odd = found.where("record is null or not whole")
+    if (pieces := odd.count()) == 0:
+        return records
+    odd = F.broadcast(odd) if pieces <= BROADCAST_ROWS // 10 else odd
     start = F.last(F.when(F.col("record"), F.col("at")), ignorenulls=True).over(
         Window.partitionBy("file").orderBy("at"))
-    pieces = rows.where("record is null or not whole").withColumn("start", start).where("start is not null")
     head = lambda name: F.max(F.when(F.col("record"), F.col(name))).alias(name)
-    joined = (pieces.groupBy("file", "start").agg(
-        *map(head, [*columns, "content", "skip"]),
-        F.array_sort(F.collect_list(F.struct("at", F.col("value").cast("binary").alias("value")))).alias("parts"))
-        .withColumn("bytes", F.expr(
-            f"aggregate(parts, cast('' as binary), (all, p) -> concat(all, cast('{MARK}' as binary), p.value))"))
-        .withColumn("payload", F.expr(
-            f"substring(bytes, cast({len(MARK)} + skip + 1 as int), cast(content as int))")))
-    return plain.union(joined.select(
-        *columns, F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_sha1"),
-        "payload"))
+    joined = (scan.select("n", F.col("value").cast("binary").alias("value")).join(odd, "n")
+              .withColumn("start", start).where("start is not null")
+              .groupBy("file", "start").agg(*map(head, [*fields, "content", "skip"]),
+                                            F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
+              .withColumn("bytes", F.aggregate("parts", F.lit(b""), lambda all, p: F.concat(all, F.lit(MARK.encode()), p["value"])))
+              .withColumn("payload", F.expr(f"substring(bytes, cast({len(MARK)} + skip + 1 as int), cast(content as int))")))
+    return records.union(joined.select(
+        *fields, F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_sha1"),
+        *["payload"] * payloads))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -212,4 +232,4 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     """Write the pages to new archives in the shared folder, read them back and list their records."""
     path = fresh_path(pages.sparkSession, "warc")
     write_archives(pages, path)
-    return resolve_revisits(read_archives(pages.sparkSession, path))
+    return resolve_revisits(read_archives(pages.sparkSession, path, payloads=False))
