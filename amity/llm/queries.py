@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.llm import bpe, language, quality, warc
+from amity.llm import bpe, decontaminate, language, quality, warc
 from amity.llm.common import table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -35,3 +35,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels that aren't held out."""
     return quality.document_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats phrases of the benchmark items."""
+    return decontaminate.contamination_digests(
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
