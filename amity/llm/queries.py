@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.llm import bpe, decontaminate, language, quality, warc
+from amity.llm import bpe, decontaminate, language, line_dedup, quality, warc
 from amity.llm.common import table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -41,3 +41,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats phrases of the benchmark items."""
     return decontaminate.contamination_digests(
         table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of every document that repeat an earlier line of the corpus."""
+    return line_dedup.line_repeats(table(spark, tables_dir, "documents"))
