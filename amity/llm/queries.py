@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.llm import bpe, decontaminate, language, line_dedup, quality, warc
+from amity.llm import bpe, decontaminate, language, line_dedup, quality, shingle_join, warc
 from amity.llm.common import table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -46,3 +46,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of every document that repeat an earlier line of the corpus."""
     return line_dedup.line_repeats(table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, with the number of texts it is linked to."""
+    return shingle_join.near_duplicates(table(spark, tables_dir, "documents"))
