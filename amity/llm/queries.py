@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.llm import bpe, decontaminate, language, line_dedup, quality, shingle_join, warc
+from amity.llm import bpe, decontaminate, language, line_dedup, passages, quality, shingle_join, topk, warc
 from amity.llm.common import table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -51,3 +51,14 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document, with the number of texts it is linked to."""
     return shingle_join.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def closest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth one, on whole numbers."""
+    vectors = topk.integer_vectors(table(spark, tables_dir, "embeddings"))
+    return topk.top_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur earlier in the corpus."""
+    return passages.passage_digests(table(spark, tables_dir, "documents"))
