@@ -127,10 +127,25 @@ def _sorted_bucket(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         "n": rows["n"].to_numpy(), "open": new})[keep]
 
 
+def _merged(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Windows that touch or overlap as runs of windows, in order."""
+    for batch in batches:
+        starts, ns = [], []
+        for first, n in zip(batch["starts"], batch["ns"]):
+            order = np.argsort(first)
+            first = np.asarray(first, np.int64)[order]
+            end = np.maximum.accumulate(first + np.asarray(n, np.int64)[order])
+            new = np.flatnonzero(np.concatenate([[True], first[1:] > end[:-1]]))
+            starts.append(first[new])
+            ns.append(end[np.append(new[1:] - 1, len(end) - 1)] - first[new])
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "starts": starts, "ns": ns})
+
+
 def _with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Documents with the list of their ``places`` (``start``, ``n``)."""
-    few = places.count() <= BROADCAST_PLACES
-    lists = places.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("ns"))
+    """Documents with their ``places``: lists of first windows and of the number of windows from there."""
+    lists = staged(places.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("ns"))
+                   .mapInPandas(_merged, "doc_id long, starts array<int>, ns array<int>"), "places")
+    few = (lists.agg(F.sum(F.size("starts"))).first()[0] or 0) <= BROADCAST_PLACES
     return docs.select("doc_id", "text").join(F.broadcast(lists) if few else lists, "doc_id", how)
 
 
