@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.llm import bpe, decontaminate, language, line_dedup, passages, quality, shingle_join, topk, warc
+from amity.llm import bpe, decontaminate, language, line_dedup, ngram_lm, passages, quality, shingle_join, topk, warc
 from amity.llm.common import table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -62,3 +62,8 @@ def closest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages that occur earlier in the corpus."""
     return passages.passage_digests(table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model counted from those that aren't held out."""
+    return ngram_lm.document_scores(table(spark, tables_dir, "documents"))
