@@ -30,7 +30,7 @@ def is_int64_text(c: Column | str) -> Column:
     Leading zeros are allowed. Null text gives false, never null.
     """
     c = _col(c)
-    return F.coalesce(c.rlike("^[0-9]+$") & c.try_cast("bigint").isNotNull(), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]+\z") & c.try_cast("bigint").isNotNull(), F.lit(False))
 
 
 def parse_int64(c: Column | str, pad: str = SPACE_PAD) -> Column:
@@ -42,9 +42,9 @@ def parse_int64(c: Column | str, pad: str = SPACE_PAD) -> Column:
 def parse_int32(c: Column | str, pad: str = SPACE_PAD) -> Column:
     """Parse a run of digits fitting a signed 32-bit integer; null otherwise."""
     s = strip_chars(c, pad)
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("int"))
 
 
 def is_blank(c: Column | str) -> Column:
     """True for text made only of spaces and carriage returns (the empty text included)."""
-    return _col(c).rlike("^[ \r]*$")
+    return _col(c).rlike("^[ \r]*\\z")

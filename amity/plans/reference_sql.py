@@ -492,8 +492,8 @@ FROM lookups GROUP BY 1
 
 MOST_LOOKED_UP_USERS = GRAPH_RELATIONS + """,
 named AS (
-  SELECT user_a AS user_id FROM lookups WHERE valid
-  UNION ALL SELECT user_b FROM lookups WHERE valid AND user_b <> user_a)
+  SELECT id_a AS user_id FROM lookups WHERE id_a IS NOT NULL
+  UNION ALL SELECT id_b FROM lookups WHERE id_b IS NOT NULL AND id_b IS DISTINCT FROM id_a)
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) AS INTEGER) AS rank,
        user_id, count(*) AS lookups
 FROM named GROUP BY user_id ORDER BY rank LIMIT 10

@@ -1,10 +1,8 @@
 """Continuous ingestion of friend-list and profile files as they land.
 
-Physical lines are de-duplicated in the stream's own state: a line delivered
-twice has the same file, offset and landing time, so de-duplication within a
-watermark on ``landed_at`` catches it while keeping the state bounded. Late
-files are not late for this watermark, because ``landed_at`` is the time they
-arrived.
+Physical lines are de-duplicated in the stream's own state, which remembers the
+file and offset of every line. There is no watermark: files may be read in any
+order, and one that is read long after newer ones still counts in full.
 """
 
 from __future__ import annotations
@@ -19,12 +17,10 @@ from amity.sources.profile_lines import PROFILE_FIELDS, parse_profile_lines
 from amity.streaming.common import (BATCH_COLUMN, DELETED_COLUMN, current_rows, path_exists,
                                     run_until_caught_up, upsert_batch)
 
-DEDUP_DELAY = "1 day"
 
-
-def distinct_lines(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def distinct_lines(stream: DataFrame) -> DataFrame:
     """Drop repeated deliveries of one physical line from a stream of line rows."""
-    return stream.withWatermark("landed_at", delay).dropDuplicatesWithinWatermark(LINE_KEY)
+    return stream.dropDuplicates(LINE_KEY)
 
 
 def _quarantine(rejects: DataFrame, out_dir: str, name: str) -> None:

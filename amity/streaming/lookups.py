@@ -1,10 +1,9 @@
 """Streaming jobs over the pair-lookup log.
 
-Retried deliveries repeat a whole row, ``received_at`` included, so dropping
-duplicate ``lookup_id`` values within a watermark on ``received_at`` removes
-them with bounded state. Request times can be days older than arrival times,
-so aggregations keyed by request time keep their state without a watermark
-(one row per hour or per user) rather than drop late requests.
+Retried deliveries repeat a whole row. The stream's state remembers every
+``lookup_id``, without a watermark, so a lookup counts once however late or in
+whatever order its files arrive. Aggregations keep their state (one row per
+hour or per user) without a watermark too, rather than drop late requests.
 """
 
 from __future__ import annotations
@@ -17,13 +16,13 @@ from amity.sources.lookups import parse_lookups
 from amity.streaming.common import (BATCH_COLUMN, DELETED_COLUMN, current_rows, path_exists,
                                     run_until_caught_up, upsert_batch)
 
-RETRY_DELAY = "1 day"
-SESSION_GAP = "30 minutes"
+#: Lookups this far apart still share a session; a gap of 30 minutes starts a new one.
+SESSION_GAP = "1799999999 microseconds"
 
 
-def distinct_lookups(stream: DataFrame, delay: str = RETRY_DELAY) -> DataFrame:
+def distinct_lookups(stream: DataFrame) -> DataFrame:
     """Drop retried deliveries (same lookup_id) from a stream of lookup rows."""
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["lookup_id"])
+    return stream.dropDuplicates(["lookup_id"])
 
 
 def _parsed(stream: DataFrame) -> DataFrame:
@@ -76,8 +75,9 @@ def _ranking_step(out_dir: str, k: int):
 def rank_looked_up_users(stream: DataFrame, out_dir: str, k: int = 10) -> None:
     """Running top-k users by number of lookups naming them (each distinct valid id once per
     lookup). Counts are kept in state; after each batch the ranking is refreshed."""
-    ids = (_parsed(distinct_lookups(stream)).where("valid")
-           .select(F.explode(F.array_distinct(F.array("user_a", "user_b"))).alias("user_id")))
+    ids = (_parsed(distinct_lookups(stream))
+           .select(F.explode(F.array_distinct(F.array("id_a", "id_b"))).alias("user_id"))
+           .where("user_id is not null"))
     counts = ids.groupBy("user_id").agg(F.count(F.lit(1)).alias("lookups"))
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(_ranking_step(out_dir, k))
                         .option("checkpointLocation", f"{out_dir}/_checkpoints/counts"))
