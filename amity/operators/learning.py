@@ -14,9 +14,12 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amity.operators.graph import neighbors
+from amity.operators.graph import neighbors, pair_listing, shared_members
+from amity.session import written
 
 FIRST_LABEL_YEAR = 1900
+#: Pairs of each kind that the link model is fitted on, at most.
+FIT_PAIRS = 100_000
 
 
 def _year_features(rel: DataFrame, labels: DataFrame, prefix: str) -> DataFrame:
@@ -69,67 +72,54 @@ def birth_year_imputation(users: DataFrame, darcs: DataFrame, edges: DataFrame,
         "user_id", "holdout", F.col("prediction").cast("double").alias("predicted_birth_year"))
 
 
-def link_candidates(edges: DataFrame, degrees: DataFrame, max_connector: int = 1000,
-                    min_common: int = 2) -> DataFrame:
-    """Pairs a < b at distance two through at least ``min_common`` connectors (users with at
-    most ``max_connector`` edges), with common-neighbour and Adamic-Adar counts.
-
-    Accounts with more edges say little about whether two people know each
-    other, and would make nearly every pair a candidate. Counting is a partial
-    aggregate by pair."""
-    nb = neighbors(edges)
-    conn = degrees.where(F.col("degree") <= max_connector).select(
-        F.col("user_id").alias("c"), (1.0 / F.log(F.greatest(F.col("degree"), F.lit(2)))).alias("_aa"))
-    via = nb.select("user_id", F.col("neighbor_id").alias("c")).join(conn, "c")
-    wedges = (via.join(via.select("c", F.col("user_id").alias("other")), "c")
-              .where(F.col("user_id") < F.col("other")))
-    return (wedges.groupBy(F.col("user_id").alias("user_a"), F.col("other").alias("user_b"))
-            .agg(F.count(F.lit(1)).alias("common_friends"), F.sum("_aa").alias("adamic_adar"))
-            .where(F.col("common_friends") >= min_common))
-
-
-def friendship_link_prediction(edges: DataFrame, darcs: DataFrame, degrees: DataFrame,
-                               profiles: DataFrame, ages: DataFrame, seed: int = 5) -> DataFrame:
-    """Score non-friend pairs at distance two by how likely they are to become mutual friends.
-
-    Training signal: a pair where one side already lists the other (a
-    friendship half made) is a positive; a pair where neither lists the other
-    is a negative. A logistic model over common friends, Adamic-Adar, Jaccard
-    of neighbourhoods, both degrees, age gap and same-city learns the odds.
-    Returns every candidate pair that is not yet mutual, with its score and
-    whether one side already lists the other.
+def pair_features(pairs: DataFrame, edges: DataFrame, degrees: DataFrame, profiles: DataFrame,
+                  ages: DataFrame) -> DataFrame:
+    """``pairs`` (user_a, user_b, mutual) with what the rest of the graph says about them.
+
+    Adds common_friends, jaccard, deg_a, deg_b, age_gap and same_city. The
+    friendship of the pair itself is left out of both degrees, so the features
+    do not give away whether the pair is mutual.
+    """
+    rel = neighbors(edges).select("user_id", F.col("neighbor_id").alias("friend_id"))
+    common = (shared_members(pairs.select("user_a", "user_b"), rel, degrees.select("user_id", F.col("degree").alias("n")))
+              .groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("common_friends")))
+    facts = written(profiles.select("user_id", "city").join(ages.select("user_id", "age"), "user_id")
+                    .join(degrees, "user_id", "full"), "user-facts")
+    of = lambda end: facts.select(*[F.col(c).alias(f"{c}_{end}") for c in ("city", "age", "degree")],
+                                  F.col("user_id").alias(f"user_{end}"))
+    rows = (pairs.join(common, ["user_a", "user_b"], "left")
+            .join(of("a"), "user_a", "left").join(of("b"), "user_b", "left"))
+    shared = F.coalesce("common_friends", F.lit(0)).cast("double")
+    deg = {end: F.coalesce(f"degree_{end}", F.lit(0)).cast("double") - F.col("mutual").cast("double") for end in "ab"}
+    return rows.select(
+        *pairs.columns, shared.alias("common_friends"), deg["a"].alias("deg_a"), deg["b"].alias("deg_b"),
+        (shared / F.greatest(deg["a"] + deg["b"] - shared, F.lit(1.0))).alias("jaccard"),
+        F.coalesce(F.abs(F.col("age_a") - F.col("age_b")), F.lit(100)).cast("double").alias("age_gap"),
+        F.coalesce((F.col("city_a") == F.col("city_b")).cast("double"), F.lit(0.0)).alias("same_city"))
+
+
+def friendship_link_prediction(edges: DataFrame, darcs: DataFrame, degrees: DataFrame, profiles: DataFrame,
+                               ages: DataFrame, fit_pairs: int = FIT_PAIRS) -> DataFrame:
+    """Score every friendship that only one side lists by how likely it is to become mutual.
+
+    A logistic model tells mutual friendships from one-sided ones by the
+    features of :func:`pair_features`. It is fitted on at most ``fit_pairs``
+    pairs of each kind, chosen by a hash; every one-sided pair is scored.
+    Returns user_a, user_b, listed_by, common_friends, jaccard and score. All
+    scores are 0.5 if one of the two kinds is missing.
     """
-    cand = link_candidates(edges, degrees)
-    mutual = edges.select("user_a", "user_b", F.lit(True).alias("_mutual"))
-    fwd = darcs.select(F.col("user_id").alias("user_a"), F.col("friend_id").alias("user_b"),
-                       F.lit(True).alias("_ab"))
-    back = darcs.select(F.col("friend_id").alias("user_a"), F.col("user_id").alias("user_b"),
-                        F.lit(True).alias("_ba"))
-    da = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").cast("double").alias("deg_a"))
-    db = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").cast("double").alias("deg_b"))
-    ga = ages.select(F.col("user_id").alias("user_a"), F.col("age").alias("_age_a"))
-    gb = ages.select(F.col("user_id").alias("user_b"), F.col("age").alias("_age_b"))
-    ca = profiles.select(F.col("user_id").alias("user_a"), F.col("city").alias("_city_a"))
-    cb = profiles.select(F.col("user_id").alias("user_b"), F.col("city").alias("_city_b"))
-    rows = (cand.join(mutual, ["user_a", "user_b"], "left_anti")
-            .join(fwd, ["user_a", "user_b"], "left").join(back, ["user_a", "user_b"], "left")
-            .join(da, "user_a").join(db, "user_b")
-            .join(ga, "user_a", "left").join(gb, "user_b", "left")
-            .join(ca, "user_a", "left").join(cb, "user_b", "left"))
-    rows = rows.select(
-        "user_a", "user_b", F.col("common_friends").cast("double").alias("common_friends"),
-        "adamic_adar", "deg_a", "deg_b",
-        (F.col("common_friends") / (F.col("deg_a") + F.col("deg_b") - F.col("common_friends"))).alias("jaccard"),
-        F.coalesce(F.abs(F.col("_age_a") - F.col("_age_b")), F.lit(100)).cast("double").alias("age_gap"),
-        F.coalesce((F.col("_city_a") == F.col("_city_b")).cast("double"), F.lit(0.0)).alias("same_city"),
-        (F.coalesce("_ab", F.lit(False)) | F.coalesce("_ba", F.lit(False))).alias("half_listed"))
-    feature_cols = ["common_friends", "adamic_adar", "deg_a", "deg_b", "jaccard", "age_gap", "same_city"]
-    assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
-    train = rows.withColumn("label", F.col("half_listed").cast("double"))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, lr]).fit(train)
-    scored = model.transform(train)
-    return scored.select(
-        "user_a", "user_b", F.col("common_friends").cast("bigint").alias("common_friends"),
-        "adamic_adar", "jaccard", "half_listed",
-        vector_to_array("probability")[1].alias("score"))
+    one_sided = written(pair_listing(darcs).where("sides = 1").select(
+        "user_a", "user_b", "listed_by", F.lit(False).alias("mutual")), "one-sided-pairs")
+    chosen = lambda df: df.orderBy(F.xxhash64("user_a", "user_b"), "user_a", "user_b").limit(fit_pairs)
+    mutual = chosen(edges.select("user_a", "user_b", F.lit(None).cast("bigint").alias("listed_by"), F.lit(True).alias("mutual")))
+    rows = written(pair_features(written(one_sided.unionByName(mutual), "scored-pairs"), edges, degrees, profiles, ages),
+                   "pair-features")
+    scored = rows.where("not mutual")
+    kept = ["user_a", "user_b", "listed_by", F.col("common_friends").cast("bigint").alias("common_friends"), "jaccard"]
+    train = chosen(scored).unionByName(rows.where("mutual")).withColumn("label", F.col("mutual").cast("double"))
+    if train.select("mutual").distinct().count() < 2:
+        return scored.select(*kept, F.lit(0.5).alias("score"))
+    assembler = VectorAssembler(inputCols=["common_friends", "deg_a", "deg_b", "jaccard", "age_gap", "same_city"],
+                                outputCol="features")
+    model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
+    return model.transform(scored).select(*kept, vector_to_array("probability")[1].alias("score"))

@@ -1,9 +1,10 @@
 """One object that derives every relation of the friendship graph from the raw tables.
 
-``FriendGraph`` holds the raw line tables and builds each relation lazily, once
-per object: parsed lists, arcs, pairs, mutual friends, profiles and ages. The
-relations are plain DataFrames, so every report is one Catalyst plan and
-shared sub-plans are reused through exchange reuse rather than cached.
+``FriendGraph`` holds the raw line tables and builds each relation when it is
+first asked for, once per object. The relations that most reports join (list
+entries, list sizes, friendships, degrees and profiles) are written to the
+checkpoint folder: the lines are parsed once, and adaptive execution can split
+the joins of accounts that hold a large share of the rows.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from amity.operators import ages as age_ops
 from amity.operators import graph as graph_ops
 from amity.operators import mutual as mutual_ops
+from amity.session import written
 from amity.sources import friend_lines, lookups, profile_lines
 
 FRIEND_LINES = "friend_list_lines"
@@ -66,15 +68,15 @@ class FriendGraph:
 
     @cached_property
     def darcs(self) -> DataFrame:
-        return friend_lines.friend_sets(self.friend_line_rows)
+        return written(friend_lines.friend_sets(self.friend_line_rows), "list-entries")
 
     @cached_property
     def sizes(self) -> DataFrame:
-        return graph_ops.list_sizes(self.darcs)
+        return written(graph_ops.list_sizes(self.darcs), "list-sizes")
 
     @cached_property
     def edges(self) -> DataFrame:
-        return graph_ops.reciprocal_pairs(self.darcs)
+        return written(graph_ops.reciprocal_pairs(self.darcs), "friendships")
 
     @cached_property
     def neighbors(self) -> DataFrame:
@@ -82,7 +84,7 @@ class FriendGraph:
 
     @cached_property
     def degrees(self) -> DataFrame:
-        return graph_ops.degrees(self.edges)
+        return written(graph_ops.degrees(self.edges), "degrees")
 
     @cached_property
     def mutual(self) -> DataFrame:
@@ -96,7 +98,7 @@ class FriendGraph:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return profile_lines.read_profiles(self._need_profiles())
+        return written(profile_lines.read_profiles(self._need_profiles()), "profiles")
 
     @cached_property
     def ages(self) -> DataFrame:

@@ -181,7 +181,7 @@ def friend_age_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def friend_age_ranking_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifteen lowest rows of the friend-age ranking, in rank order."""
-    return age_ops.ranking_tail(_graph(spark, tables_dir).stage, 15)
+    return age_ops.ranking_tail(stage_friend_ages(spark, tables_dir), 15)
 
 
 def friend_age_ranking_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,14 +253,20 @@ def friend_graph_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- pair lookups ----------------------------------------------------------
 
+def _mutual_of_lookups(g: FriendGraph) -> DataFrame:
+    """Shared friends of the pairs that someone looked up, without those of all other pairs."""
+    asked = g.edges.join(g.lookups.select("user_a", "user_b"), ["user_a", "user_b"], "left_semi")
+    return mutual_ops.mutual_friends(g.darcs, g.sizes, asked)
+
+
 def pair_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
-    return lookup_ops.pair_lookup_answers(g.lookups, g.mutual)
+    return lookup_ops.pair_lookup_answers(g.lookups, _mutual_of_lookups(g))
 
 
 def mutual_friend_details_for_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
-    return lookup_ops.details_for_lookups(g.lookups, g.mutual, g.profiles)
+    return lookup_ops.details_for_lookups(g.lookups, _mutual_of_lookups(g), g.profiles)
 
 
 def common_friends_any_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,6 +421,6 @@ def birth_year_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def friendship_link_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores for non-friend pairs at distance two, from a logistic model."""
+    """How likely each friendship that only one side lists is to become mutual."""
     g = _graph(spark, tables_dir)
     return learning.friendship_link_prediction(g.edges, g.darcs, g.degrees, g.profiles, g.ages)

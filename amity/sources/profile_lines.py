@@ -81,14 +81,15 @@ def read_profiles(raw: DataFrame) -> DataFrame:
 def profile_conflicts(raw: DataFrame) -> DataFrame:
     """Ids with several valid lines: how many, which one is current, and which fields differ.
 
-    A field counts as changed when its verbatim values are not all equal, which
-    is ``count(DISTINCT field) > 1`` (fields of valid lines are never null).
+    A field counts as changed when its verbatim values are not all equal: its
+    smallest value then differs from its largest (fields of valid lines are
+    never null).
     """
     lines = valid_profile_lines(raw)
     position = F.struct("source_file", "byte_offset")
     aggs = [F.count(F.lit(1)).alias("versions"),
             F.max(position).alias("winner")]
-    aggs += [(F.countDistinct(name) > 1).alias(f"_chg_{name}") for name in PROFILE_FIELDS]
+    aggs += [(F.min(name) != F.max(name)).alias(f"_chg_{name}") for name in PROFILE_FIELDS]
     grouped = lines.groupBy("user_id").agg(*aggs).where(F.col("versions") > 1)
     changed = F.filter(
         F.array(*[F.when(F.col(f"_chg_{name}"), F.lit(name)) for name in PROFILE_FIELDS]),

@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from amity.operators import approx, iterative, structure
+from amity.operators import approx, iterative, learning, structure
 from amity.plans.friend_graph import FriendGraph
 
 SCHEMA = "source_file string, byte_offset bigint, line string, landed_at timestamp"
@@ -184,3 +184,30 @@ def test_similar_lists_find_near_copies(spark):
     for (a, b), j in got.items():
         exact = len(lists[a] & lists[b]) / len(lists[a] | lists[b])
         assert j >= 0.5 and abs(j - exact) < 1e-12
+
+
+def test_components_follow_a_long_chain(spark):
+    ids = random.Random(8).sample(range(1, 1000), 80)
+    edges = [(a, b) for x, y in itertools.pairwise(ids) for a, b in ((x, y), (y, x))]
+    found = iterative.connected_components(spark.createDataFrame([(i,) for i in ids], "user_id long"),
+                                           spark.createDataFrame(edges, "user_id long, neighbor_id long")).collect()
+    assert {(r.component_id, r.size) for r in found} == {(min(ids), 80)} and len(found) == 80
+
+
+def test_link_model_tells_one_sided_pairs_inside_circles_from_others(spark):
+    # Circles of 12 users who list each other, but for one pair in each; and entries to other circles, never returned.
+    lists = {c * 100 + i: {c * 100 + j for j in range(12) if j != i} for c in range(1, 9) for i in range(12)}
+    inside = {(c * 100, c * 100 + 1) for c in range(1, 9)}
+    for a, b in inside:
+        lists[b].discard(a)
+    rng = random.Random(4)
+    for user in lists:
+        lists[user].add(rng.choice([v for v in lists if v // 100 != user // 100 and user not in lists[v]]))
+    g = to_graph(spark, lists)
+    people = spark.createDataFrame([(u, "Here", 30) for u in lists], "user_id long, city string, age int")
+    got = {(r.user_a, r.user_b): r for r in learning.friendship_link_prediction(
+        g.edges, g.darcs, g.degrees, people, people).collect()}
+    one_sided = {(min(u, v), max(u, v)): u for u in lists for v in lists[u] if u not in lists[v]}
+    assert {p: r.listed_by for p, r in got.items()} == one_sided
+    assert all(got[p].common_friends == 10 for p in inside)
+    assert min(got[p].score for p in inside) > max(r.score for p, r in got.items() if p not in inside)
