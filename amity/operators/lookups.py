@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.functions.time import utc_date
@@ -54,3 +54,43 @@ def lookups_by_analyst_day(lookups: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lookups"),
                  F.count_if("valid").alias("valid_lookups"),
                  F.count_distinct(pair).alias("distinct_pairs")))
+
+
+def lookup_latency(distinct: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+    """Per analyst, how long lookups take to reach the log, in seconds, and the share over an hour late.
+
+    A percentile is the smallest delay that at least that percentage of the
+    analyst's lookups do not exceed. It is found in two steps, the second that
+    holds it and then the microsecond, so that no task sorts all lookups of a
+    busy analyst. Lookups without one of the two times count, but have no delay.
+    """
+    by = "requested_by"
+    delay = F.unix_micros("received_at") - F.unix_micros("requested_at")
+    counts = distinct.select(by, delay.alias("micros")).groupBy(by, "micros").agg(F.count(F.lit(1)).alias("n"))
+    late = F.coalesce(F.sum(F.when(F.col("micros") > 3_600_000_000, F.col("n"))), F.lit(0))
+    totals = counts.groupBy(by).agg(
+        F.sum("n").alias("lookups"), F.min("micros").alias("min"), F.max("micros").alias("max"),
+        late.alias("late_lookups"))
+
+    known = counts.where(F.col("micros").isNotNull()).withColumn("second", F.floor(F.col("micros") / 1_000_000))
+    so_far = Window.partitionBy(by).orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seconds = known.groupBy(by, "second").agg(F.sum("n").alias("n")).select(
+        by, "second", "n", F.sum("n").over(so_far).alias("upto"),
+        F.sum("n").over(Window.partitionBy(by)).alias("all"))
+    wanted = F.explode(F.array(*[F.struct(F.lit(p).alias("percent"), F.expr(f"(`all` * {p} + 99) div 100").alias("place"))
+                                 for p in percents])).alias("w")
+    holding = (seconds.select(F.col(by).alias("_by"), F.col("second").alias("_second"),
+                              (F.col("upto") - F.col("n")).alias("before"), "upto", wanted)
+               .where((F.col("w.place") > F.col("before")) & (F.col("w.place") <= F.col("upto"))))
+    within = (Window.partitionBy(by, "w.percent").orderBy("micros")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reached = (known.join(holding, F.col(by).eqNullSafe(F.col("_by")) & (F.col("second") == F.col("_second")))
+               .select(by, "micros", "w", (F.col("before") + F.sum("n").over(within)).alias("upto"))
+               .where(F.col("upto") >= F.col("w.place")))
+    found = reached.groupBy(F.col(by).alias("_by")).agg(*[
+        F.min(F.when(F.col("w.percent") == p, F.col("micros"))).alias(f"p{p}") for p in percents])
+
+    names = ["min", *[f"p{p}" for p in percents], "max"]
+    return totals.join(found, F.col(by).eqNullSafe(F.col("_by")), "left").select(
+        by, "lookups", *[(F.col(c) / 1_000_000).alias(f"{c}_seconds") for c in names],
+        "late_lookups", (F.col("late_lookups") / F.col("lookups")).alias("late_share"))

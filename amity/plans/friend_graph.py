@@ -22,6 +22,7 @@ from amity.sources import friend_lines, lookups, profile_lines
 FRIEND_LINES = "friend_list_lines"
 PROFILE_LINES = "profile_lines"
 PAIR_LOOKUPS = "pair_lookups"
+FRIEND_EXPORTS = "friend_list_exports"
 
 DEFAULT_AS_OF_YEAR = 2019
 

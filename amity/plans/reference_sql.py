@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for reports whose result SQL can state exactly.
 
 Each constant is a complete query over views named ``friend_list_lines``,
-``profile_lines`` and ``pair_lookups``. The tests run them on DuckDB and
+``profile_lines``, ``pair_lookups`` and ``friend_list_exports``. The tests run them on DuckDB and
 compare with the Spark reports. They are written independently of the Spark
 code paths (for example, shared friends come from a three-way join of arcs
 rather than from list intersection), so that both must agree on meaning.
@@ -586,3 +586,101 @@ def _label_rounds(rounds: int) -> str:
 LABEL_PROPAGATION_COMMUNITIES = GRAPH_RELATIONS + ",\n" + _label_rounds(5) + """
 SELECT user_id, label AS community FROM lp5
 """
+
+COMPACT_FRIEND_GRAPH = GRAPH_RELATIONS + """,
+ids AS (SELECT user_id FROM fl_users UNION SELECT friend_id FROM darcs),
+nodes AS (SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS node FROM ids),
+lists AS (
+  SELECT d.user_id, list_sort(list(n.node)) AS friends
+  FROM darcs d JOIN nodes n ON n.user_id = d.friend_id GROUP BY d.user_id)
+SELECT n.user_id, n.node,
+       CASE WHEN u.user_id IS NOT NULL THEN coalesce(l.friends, CAST([] AS BIGINT[])) END AS friends
+FROM nodes n LEFT JOIN fl_users u ON u.user_id = n.user_id LEFT JOIN lists l ON l.user_id = n.user_id
+"""
+
+PAIR_LOOKUP_LATENCY = """
+WITH delays AS (
+  SELECT DISTINCT ON (lookup_id) requested_by, epoch_us(received_at) - epoch_us(requested_at) AS micros
+  FROM pair_lookups),
+placed AS (
+  SELECT *, count(*) OVER (PARTITION BY requested_by) AS n,
+         count(*) OVER (PARTITION BY requested_by ORDER BY micros) AS upto
+  FROM delays)
+SELECT requested_by, count(*) AS lookups, min(micros) / 1e6 AS min_seconds,
+       min(micros) FILTER (100 * upto >= 50 * n) / 1e6 AS p50_seconds,
+       min(micros) FILTER (100 * upto >= 95 * n) / 1e6 AS p95_seconds,
+       min(micros) FILTER (100 * upto >= 99 * n) / 1e6 AS p99_seconds,
+       max(micros) / 1e6 AS max_seconds,
+       count(*) FILTER (micros > 3600000000) AS late_lookups,
+       count(*) FILTER (micros > 3600000000) / count(*) AS late_share
+FROM placed GROUP BY requested_by
+"""
+
+# Relations of successive exports: valid lines, exports per user, and entries per export.
+EXPORT_RELATIONS = r"""
+WITH
+ex_tok AS (
+  SELECT export_date, line, string_split(line, chr(9)) AS fields,
+         trim(string_split(line, chr(9))[1], ' ' || chr(13)) AS first,
+         list_filter(list_transform(string_split(coalesce(string_split(line, chr(9))[2], ''), ','),
+                                    lambda t: trim(t, ' ' || chr(13))),
+                     lambda t: t <> '') AS entries
+  FROM (SELECT DISTINCT ON (source_file, byte_offset) * FROM friend_list_exports)),
+ex_valid AS (
+  SELECT export_date, CAST(first AS BIGINT) AS user_id,
+         list_transform(entries, lambda t: CAST(t AS BIGINT)) AS friends
+  FROM ex_tok
+  WHERE len(fields) <= 2 AND regexp_full_match(first, '[0-9]+') AND TRY_CAST(first AS BIGINT) IS NOT NULL
+    AND len(list_filter(entries, lambda t: NOT (regexp_full_match(t, '[0-9]+')
+                                              AND TRY_CAST(t AS BIGINT) IS NOT NULL))) = 0),
+exports AS (SELECT DISTINCT user_id, export_date FROM ex_valid),
+entries AS (SELECT DISTINCT user_id, export_date, unnest(friends) AS friend_id FROM ex_valid)
+"""
+
+FRIEND_LIST_CHANGES = EXPORT_RELATIONS + """,
+steps AS (
+  SELECT user_id, export_date, lag(export_date) OVER (PARTITION BY user_id ORDER BY export_date) AS previous_export
+  FROM exports),
+new_entries AS (
+  SELECT s.user_id, s.export_date, s.previous_export, e.friend_id
+  FROM steps s JOIN entries e ON e.user_id = s.user_id AND e.export_date = s.export_date
+  WHERE s.previous_export IS NOT NULL),
+old_entries AS (
+  SELECT s.user_id, s.export_date, s.previous_export, e.friend_id
+  FROM steps s JOIN entries e ON e.user_id = s.user_id AND e.export_date = s.previous_export)
+SELECT user_id, export_date, previous_export, friend_id, 'added' AS change
+FROM (FROM new_entries EXCEPT FROM old_entries)
+UNION ALL
+SELECT user_id, export_date, previous_export, friend_id, 'removed'
+FROM (FROM old_entries EXCEPT FROM new_entries)
+"""
+
+# Friendships are looked at on every date of the table, then joined into periods.
+FRIENDSHIP_HISTORY = EXPORT_RELATIONS + """,
+dates AS (
+  SELECT export_date AS day, row_number() OVER (ORDER BY export_date) AS i,
+         lead(export_date) OVER (ORDER BY export_date) AS next_day
+  FROM (SELECT DISTINCT export_date FROM exports)),
+standing AS (
+  SELECT d.i, d.day, x.user_id, max(x.export_date) AS export_date
+  FROM dates d JOIN exports x ON x.export_date <= d.day GROUP BY ALL),
+named AS (SELECT s.i, s.user_id, e.friend_id FROM standing s JOIN entries e USING (user_id, export_date)),
+friends AS (
+  SELECT a.user_id AS user_a, a.friend_id AS user_b, a.i,
+         a.i - row_number() OVER (PARTITION BY a.user_id, a.friend_id ORDER BY a.i) AS period
+  FROM named a JOIN named b ON b.i = a.i AND b.user_id = a.friend_id AND b.friend_id = a.user_id
+  WHERE a.user_id < a.friend_id),
+periods AS (SELECT user_a, user_b, min(i) AS first, max(i) AS last FROM friends GROUP BY user_a, user_b, period)
+SELECT user_a, user_b, f.day AS friends_from, l.next_day AS friends_until
+FROM periods JOIN dates f ON f.i = first JOIN dates l ON l.i = last
+"""
+
+MUTUAL_FRIENDS_FROM_EXPORTS = EXPORT_RELATIONS + """,
+named AS (
+  SELECT e.user_id, e.friend_id FROM entries e
+  JOIN (SELECT user_id, max(export_date) AS export_date FROM exports GROUP BY user_id) USING (user_id, export_date))
+SELECT a.user_id AS user_a, a.friend_id AS user_b, list_sort(list(x.friend_id)) AS mutual_friends
+FROM named a JOIN named b ON b.user_id = a.friend_id AND b.friend_id = a.user_id
+JOIN named x ON x.user_id = a.user_id JOIN named y ON y.user_id = a.friend_id AND y.friend_id = x.friend_id
+WHERE a.user_id < a.friend_id GROUP BY a.user_id, a.friend_id
+"""

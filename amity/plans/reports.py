@@ -1,7 +1,7 @@
 """Reports over a folder of raw tables: each function takes (spark, tables_dir).
 
-``tables_dir`` holds ``friend_list_lines.parquet``, ``profile_lines.parquet``
-and ``pair_lookups.parquet``. Reports that write output put it in a new folder
+``tables_dir`` holds ``friend_list_lines.parquet``, ``profile_lines.parquet``,
+``pair_lookups.parquet`` and, for changes over time, ``friend_list_exports.parquet``. Reports that write output put it in a new folder
 under the session's shared checkpoint folder (``spark.checkpoint.dir``).
 Friend ages use birth years as of 2019 unless stated otherwise.
 """
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from amity.operators import ages as age_ops
 from amity.operators import approx
+from amity.operators import compact
 from amity.operators import details as details_ops
+from amity.operators import exports
 from amity.operators import graph as graph_ops
 from amity.operators import iterative
 from amity.operators import learning
@@ -22,9 +24,10 @@ from amity.operators import mutual as mutual_ops
 from amity.operators import neighborhood
 from amity.operators import structure
 from amity.plans import batch_reports
-from amity.plans.friend_graph import FRIEND_LINES, PROFILE_LINES, FriendGraph, read_table
-from amity.session import fresh_path
+from amity.plans.friend_graph import FRIEND_EXPORTS, FRIEND_LINES, PAIR_LOOKUPS, PROFILE_LINES, FriendGraph, read_table
+from amity.session import fresh_path, written
 from amity.sources import audit, friend_lines, profile_lines, text
+from amity.sources.lookups import distinct_lookups
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> FriendGraph:
@@ -278,6 +281,36 @@ def lookups_by_analyst_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup_ops.lookups_by_analyst_day(_graph(spark, tables_dir).lookups)
 
 
+def pair_lookup_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per analyst, how long lookups take to reach the log."""
+    return lookup_ops.lookup_latency(distinct_lookups(read_table(spark, tables_dir, PAIR_LOOKUPS)))
+
+
+# --- successive exports ------------------------------------------------------
+
+def _dated_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.dated_entries(exports.valid_export_lines(read_table(spark, tables_dir, FRIEND_EXPORTS)))
+
+
+def friend_list_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friends added and removed between consecutive exports of each user's list."""
+    return exports.friend_list_changes(_dated_entries(spark, tables_dir))
+
+
+def friendship_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods during which each pair of users were mutual friends."""
+    return exports.friendship_history(_dated_entries(spark, tables_dir))
+
+
+def compact_friend_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All ids renumbered from 0, saved as a table and as friend-list text."""
+    g = _graph(spark, tables_dir)
+    nodes = written(compact.numbered_ids(g.users, g.darcs), "nodes")
+    lists = written(compact.renumbered_lists(nodes, g.users, g.darcs), "renumbered-lists")
+    text.write_friend_lists_text(lists, fresh_path(spark, "renumbered_lists_text"))
+    return lists
+
+
 # --- graph structure ---------------------------------------------------------
 
 def user_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.plans.friend_graph import FRIEND_LINES, PAIR_LOOKUPS, PROFILE_LINES, FriendGraph
+from amity.plans.friend_graph import FRIEND_EXPORTS, FRIEND_LINES, PAIR_LOOKUPS, PROFILE_LINES, FriendGraph
 from amity.session import fresh_path
 from amity.sources.profile_lines import PROFILE_FIELDS
 from amity.streaming import ingest
@@ -33,6 +33,13 @@ def mutual_friends_incremental(spark: SparkSession, tables_dir: str) -> DataFram
     return ingest.mutual_friends_table(out, spark).select("user_a", "user_b", "mutual_friends")
 
 
+def mutual_friends_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mutual friends kept current as exports of whole friend lists stream in."""
+    out = fresh_path(spark, "mutual_friends_exports_stream")
+    ingest.maintain_mutual_friends_of_exports(table_stream(spark, tables_dir, FRIEND_EXPORTS), out)
+    return ingest.mutual_friends_table(out, spark).select("user_a", "user_b", "mutual_friends")
+
+
 def profile_upserts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current profiles kept by the profile-line stream, latest position winning."""
     out = fresh_path(spark, "profiles_stream")

@@ -13,6 +13,8 @@ become one giant row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,13 +41,13 @@ def _list_text(second_field: Column) -> Column:
     return F.regexp_replace(s, "^,|,$", "")
 
 
-def parse_friend_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_friend_lines(raw: DataFrame, dedupe: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Parse every physical line; ``reason`` is null for a valid line.
 
     Columns: source_file, byte_offset, line, landed_at, user_id, friends, reason.
     ``user_id`` and ``friends`` are set only for valid lines. ``dedupe=False``
     skips the physical-line de-duplication, for streams that de-duplicate
-    with their own state.
+    with their own state. ``keep`` names further input columns to pass on.
 
     After normalization no entry is empty, so a valid list holds only digits
     and commas (a flat character class, linear even for lists of thousands of
@@ -56,7 +58,7 @@ def parse_friend_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     first = strip_chars(F.get(fields, 0), FRIEND_ID_PAD)
     listed = _list_text(F.get(fields, 1))
     parsed = raw.select(
-        "source_file", "byte_offset", "line", "landed_at", fields.alias("_fields"),
+        "source_file", "byte_offset", "line", "landed_at", *keep, fields.alias("_fields"),
         first.alias("_first"), listed.alias("_list"))
     ids = F.when(F.col("_list") == F.lit(""), F.array().cast("array<bigint>")).otherwise(
         F.split("_list", ",", -1).try_cast("array<bigint>"))
@@ -73,7 +75,7 @@ def parse_friend_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     parsed = parsed.select("*", reason.alias("reason"))
     valid = F.col("reason").isNull()
     out = parsed.select(
-        "source_file", "byte_offset", "line", "landed_at",
+        "source_file", "byte_offset", "line", "landed_at", *keep,
         F.when(valid, F.col("_first").try_cast("bigint")).alias("user_id"),
         F.when(valid, F.col("_ids")).alias("friends"),
         "reason",

@@ -70,6 +70,12 @@ def _write_small_ordered(rows: DataFrame, path: str) -> DataFrame:
     return rows.select("line_no", "line")
 
 
+def write_friend_lists_text(lists: DataFrame, path: str) -> None:
+    """Write (node, friends) as friend-list lines ``node<TAB>friend,friend,...``; rows without a list are left out."""
+    lists = lists.where(F.col("friends").isNotNull())
+    write_lines(lists.select(F.concat(F.col("node").cast("string"), F.lit(TAB), _ids("friends")).alias("line")), path)
+
+
 def write_top_pairs_text(top_pairs: DataFrame, path: str) -> DataFrame:
     """``a,b<TAB>count<TAB>m1,m2,...`` in rank order (the top-k result is small)."""
     lines = top_pairs.select(

@@ -7,10 +7,13 @@ order, and one that is read long after newer ones still counts in full.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amity.operators.graph import list_sizes, pair_listing
+from amity.operators.exports import latest_lists
+from amity.operators.graph import list_sizes, reciprocal_pairs
 from amity.operators.mutual import mutual_friends
 from amity.sources.friend_lines import LINE_KEY, parse_friend_lines
 from amity.sources.profile_lines import PROFILE_FIELDS, parse_profile_lines
@@ -71,32 +74,32 @@ def profile_table(out_dir: str, spark) -> DataFrame:
     return current_rows(spark, f"{out_dir}/profiles", ["user_id"])
 
 
-def _mutual_batch(out_dir: str):
+def _mutual_batch(out_dir: str, current: Callable[[DataFrame], DataFrame] | None = None):
     """``foreachBatch`` step: log the batch's valid lines, then recompute only the pairs
     with an end among the users those lines touch, and upsert them by pair key.
 
-    Pairs that stop qualifying are written as deletions. Each batch writes to
-    its own folders, so a replayed batch replaces its own output.
+    By default all lines of a user add up to their list, which only grows.
+    ``current`` picks the lines that still count where newer ones replace older
+    ones; pairs that stop qualifying are then written as deletions. Each batch
+    writes to its own folders, so a replayed batch replaces its own output.
     """
     lines_log = f"{out_dir}/valid_lines"
     table_log = f"{out_dir}/mutual_friends"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.select("user_id", "friends").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{lines_log}/batch_id={batch_id}"))
         lines = spark.read.parquet(lines_log).where(F.col("batch_id") <= batch_id)
         touched = lines.where(F.col("batch_id") == batch_id).select("user_id").distinct()
-        darcs = lines.select("user_id", F.explode("friends").alias("friend_id")).distinct()
-        sizes = list_sizes(darcs)
-        listing = pair_listing(darcs)
-        near = (listing.join(touched.withColumnRenamed("user_id", "user_a"), "user_a", "left_semi")
-                .unionByName(listing.join(touched.withColumnRenamed("user_id", "user_b"), "user_b",
-                                          "left_semi")))
-        edges = near.where(F.col("sides") == 2).select("user_a", "user_b").distinct()
-        fresh = mutual_friends(darcs, sizes, edges)
+        counted = current(lines) if current else lines
+        darcs = counted.select("user_id", F.explode("friends").alias("friend_id")).distinct()
+        near = (darcs.join(touched, "user_id", "left_semi")
+                .unionByName(darcs.join(touched.withColumnRenamed("user_id", "friend_id"), "friend_id",
+                                        "left_semi")).distinct())
+        fresh = mutual_friends(darcs, list_sizes(darcs), reciprocal_pairs(near))
         out = fresh.select("user_a", "user_b", "mutual_friends", F.lit(False).alias(DELETED_COLUMN))
-        if path_exists(spark, table_log):
+        if current and path_exists(spark, table_log):
             before = _rows_before(spark, table_log, batch_id)
             stale_a = before.join(touched.withColumnRenamed("user_id", "user_a"), "user_a", "left_semi")
             stale_b = before.join(touched.withColumnRenamed("user_id", "user_b"), "user_b", "left_semi")
@@ -126,5 +129,18 @@ def maintain_mutual_friends(stream: DataFrame, out_dir: str) -> None:
                         .option("checkpointLocation", f"{out_dir}/_checkpoints/mutual_friends"))
 
 
+def maintain_mutual_friends_of_exports(stream: DataFrame, out_dir: str) -> None:
+    """Keep ``out_dir/mutual_friends`` current as exports of whole lists land.
+
+    A user's latest export replaces their older lists, even when it is empty; an
+    older export that lands later changes nothing.
+    """
+    parsed = parse_friend_lines(distinct_lines(stream), dedupe=False, keep=["export_date"])
+    valid = (parsed.where(F.col("reason").isNull() & F.col("export_date").isNotNull())
+             .select("user_id", "friends", "export_date"))
+    run_until_caught_up(valid.writeStream.foreachBatch(_mutual_batch(out_dir, latest_lists))
+                        .option("checkpointLocation", f"{out_dir}/_checkpoints/mutual_friends"))
+
+
 def mutual_friends_table(out_dir: str, spark) -> DataFrame:
     return current_rows(spark, f"{out_dir}/mutual_friends", ["user_a", "user_b"])

@@ -13,7 +13,7 @@ import pytest
 
 from amity.session import build_session
 
-TABLES = ("friend_list_lines", "profile_lines", "pair_lookups")
+TABLES = ("friend_list_lines", "profile_lines", "pair_lookups", "friend_list_exports")
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +48,8 @@ def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _plain(v):
+    if v is pd.NA or v is pd.NaT:
+        return None
     if isinstance(v, np.ndarray):
         v = v.tolist()
     if isinstance(v, list):
@@ -66,8 +68,6 @@ def _plain(v):
         return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and np.isnan(v):
         return None
-    if v is pd.NA or v is pd.NaT:
-        return None
     if isinstance(v, np.generic):
         return v.item()
     return v

@@ -72,6 +72,11 @@ CASES = {
     "hops_from_user": (reports.hops_from_user, ref.HOPS_FROM_USER),
     "label_propagation_communities": (reports.label_propagation_communities,
                                       ref.LABEL_PROPAGATION_COMMUNITIES),
+    "compact_friend_graph": (reports.compact_friend_graph, ref.COMPACT_FRIEND_GRAPH),
+    "pair_lookup_latency": (reports.pair_lookup_latency, ref.PAIR_LOOKUP_LATENCY),
+    "friend_list_changes": (reports.friend_list_changes, ref.FRIEND_LIST_CHANGES),
+    "friendship_history": (reports.friendship_history, ref.FRIENDSHIP_HISTORY),
+    "mutual_friends_from_exports": (stream_reports.mutual_friends_from_exports, ref.MUTUAL_FRIENDS_FROM_EXPORTS),
 }
 
 
@@ -89,7 +94,8 @@ def test_report_matches_sql(name, spark, sf001, duck):
 
 
 @pytest.mark.parametrize("name", ["mutual_friends", "friend_age_ranking", "friend_line_rejects",
-                                  "profile_conflicts", "pair_lookup_answers"])
+                                  "profile_conflicts", "pair_lookup_answers", "friend_list_changes",
+                                  "friendship_history", "pair_lookup_latency"])
 def test_report_matches_sql_on_odd_tables(name, spark, data_root):
     odd = f"{data_root}/odd"
     report, sql = CASES[name]
