@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amity.operators.graph import neighbors, shared_members
+from amity.operators.graph import degrees, neighbors, shared_members
 from amity.operators.skew import hot_keys
+from amity.operators.structure import oriented_edges, triangles
+from amity.session import written
 
 
 def two_hop_reach(users: DataFrame, edges: DataFrame, lg_config_k: int = 12,
@@ -37,12 +39,12 @@ def two_hop_reach(users: DataFrame, edges: DataFrame, lg_config_k: int = 12,
             .select("user_id", F.coalesce("reach_estimate", F.lit(0.0)).alias("reach_estimate")))
 
 
-def triangle_estimate(edges: DataFrame, degrees: DataFrame, keep: float = 1.0, seed: int = 17) -> DataFrame:
+def triangle_estimate(edges: DataFrame, keep: float = 1.0, seed: int = 17) -> DataFrame:
     """Triangle count estimated from a hash sample of edges, scaled by 1 / keep^3.
 
     Each edge is kept with probability ``keep`` by a seeded hash of its ends
     (so the sample is the same on every retry); triangles of the sampled graph
-    are counted exactly with per-edge intersections. ``keep = 1`` is exact.
+    are counted exactly. ``keep = 1`` is exact.
     """
     if keep >= 1.0:
         sample = edges
@@ -50,11 +52,9 @@ def triangle_estimate(edges: DataFrame, degrees: DataFrame, keep: float = 1.0, s
         u = (F.xxhash64("user_a", "user_b", F.lit(seed)).bitwiseAND((1 << 53) - 1)
              / float(1 << 53))
         sample = edges.where(u < F.lit(keep))
-    nb = neighbors(sample)
-    sizes = nb.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    rel = nb.select("user_id", F.col("neighbor_id").alias("friend_id"))
-    common = shared_members(sample.select("user_a", "user_b"), rel, sizes, member="w")
-    return common.agg((F.count(F.lit(1)) / 3.0 / (keep ** 3)).cast("double").alias("estimated_triangles"))
+    sample = written(sample, "edge-sample")
+    found = triangles(written(oriented_edges(sample, degrees(sample)), "oriented-sample"))
+    return found.agg((F.count(F.lit(1)) / (keep ** 3)).cast("double").alias("estimated_triangles"))
 
 
 def _signatures(sets: DataFrame, num_hashes: int, seed: int) -> DataFrame:

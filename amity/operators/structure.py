@@ -1,9 +1,8 @@
 """Structure of the mutual-friendship graph: degrees, triangles, clustering and a summary.
 
-Triangles are counted per edge: the common neighbours of an edge's two ends,
-found by :func:`amity.operators.graph.shared_members` (walk the lower-degree
-end, probe the other), so the work is O(m^1.5) and no node's neighbourhood is
-ever expanded into all of its pairs.
+Edges point from the end with fewer friends to the other, and every triangle is
+found once, from the edge between its two lower ends. The work is O(m^1.5), and
+no hub's neighbourhood is ever expanded into all of its pairs.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amity.operators.graph import neighbors, shared_members
+from amity.operators.graph import list_sizes, shared_members
 from amity.operators.ordering import top_k
 
 
@@ -66,25 +65,34 @@ def dangling_friend_ids(users: DataFrame, darcs: DataFrame, profiles: DataFrame)
             .select("user_id", "listed_by", F.coalesce("_p", F.lit(False)).alias("has_profile")))
 
 
-def edge_triangles(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Per edge, the number of common neighbours (triangles through the edge); edges in no
-    triangle are absent."""
-    rel = neighbors(edges).select("user_id", F.col("neighbor_id").alias("friend_id"))
-    sizes = degrees.select("user_id", F.col("degree").alias("n"))
-    common = shared_members(edges.select("user_a", "user_b"), rel, sizes, member="w")
-    return common.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("triangles"))
+def oriented_edges(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Every edge from its end with fewer friends to the other (ties: smaller id first): low, high.
 
+    A user then has at most sqrt(2 * edges) edges leading away, however many friends they have.
+    """
+    a = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("degree_a"))
+    b = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("degree_b"))
+    ends = edges.join(a, "user_a").join(b, "user_b")
+    a_first = F.col("degree_a") <= F.col("degree_b")  # user_a is the smaller id
+    return ends.select(F.when(a_first, F.col("user_a")).otherwise(F.col("user_b")).alias("low"),
+                       F.when(a_first, F.col("user_b")).otherwise(F.col("user_a")).alias("high"))
 
-def triangle_count(edge_tri: DataFrame) -> DataFrame:
-    """Total triangles: every triangle is seen from each of its three edges."""
-    return edge_tri.agg((F.coalesce(F.sum("triangles"), F.lit(0)) / 3).cast("bigint").alias("triangles"))
 
+def triangles(oriented: DataFrame) -> DataFrame:
+    """Every triangle once: low, high, third, found from the edge between its two lower ends."""
+    away = oriented.select(F.col("low").alias("user_id"), F.col("high").alias("friend_id"))
+    return shared_members(oriented, away, list_sizes(away), "low", "high", member="third")
 
-def triangles_per_user(edge_tri: DataFrame) -> DataFrame:
-    """Per user in at least one triangle: each triangle at u is seen from u's two edges in it."""
-    ends = (edge_tri.select(F.col("user_a").alias("user_id"), "triangles")
-            .unionByName(edge_tri.select(F.col("user_b").alias("user_id"), "triangles")))
-    return ends.groupBy("user_id").agg((F.sum("triangles") / 2).cast("bigint").alias("triangles"))
+
+def triangle_count(found: DataFrame) -> DataFrame:
+    """Total number of triangles."""
+    return found.agg(F.count(F.lit(1)).alias("triangles"))
+
+
+def triangles_per_user(found: DataFrame) -> DataFrame:
+    """Per user in at least one triangle, how many they belong to."""
+    return (found.select(F.explode(F.array("low", "high", "third")).alias("user_id"))
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("triangles")))
 
 
 def clustering_coefficients(degrees: DataFrame, per_user: DataFrame) -> DataFrame:
@@ -102,16 +110,16 @@ def graph_summary(users: DataFrame, darcs: DataFrame, edges: DataFrame, one_way:
     (metric, value) rows and folded into one row, so no cross join is needed."""
     others = darcs.where(F.col("user_id") != F.col("friend_id"))
     parts = [
-        users.agg(F.count(F.lit(1)).cast("double").alias("v")).withColumn("m", F.lit("users")),
-        darcs.agg(F.count_distinct("friend_id").cast("double").alias("v")).withColumn("m", F.lit("listed_ids")),
-        others.agg(F.count(F.lit(1)).cast("double").alias("v")).withColumn("m", F.lit("arcs")),
-        edges.agg(F.count(F.lit(1)).cast("double").alias("v")).withColumn("m", F.lit("reciprocal_pairs")),
-        one_way.agg(F.count(F.lit(1)).cast("double").alias("v")).withColumn("m", F.lit("one_way_arcs")),
+        users.agg(F.count(F.lit(1)).cast("bigint").alias("v")).withColumn("m", F.lit("users")),
+        darcs.agg(F.count_distinct("friend_id").cast("bigint").alias("v")).withColumn("m", F.lit("listed_ids")),
+        others.agg(F.count(F.lit(1)).cast("bigint").alias("v")).withColumn("m", F.lit("arcs")),
+        edges.agg(F.count(F.lit(1)).cast("bigint").alias("v")).withColumn("m", F.lit("reciprocal_pairs")),
+        one_way.agg(F.count(F.lit(1)).cast("bigint").alias("v")).withColumn("m", F.lit("one_way_arcs")),
         darcs.where(F.col("user_id") == F.col("friend_id"))
-        .agg(F.count_distinct("user_id").cast("double").alias("v")).withColumn("m", F.lit("self_listed")),
-        triangles.select(F.col("triangles").cast("double").alias("v")).withColumn("m", F.lit("triangles")),
-        degrees.agg(F.coalesce(F.sum(F.col("degree") * (F.col("degree") - 1) / 2), F.lit(0.0))
-                    .cast("double").alias("v")).withColumn("m", F.lit("wedges")),
+        .agg(F.count_distinct("user_id").cast("bigint").alias("v")).withColumn("m", F.lit("self_listed")),
+        triangles.select(F.col("triangles").cast("bigint").alias("v")).withColumn("m", F.lit("triangles")),
+        degrees.agg(F.coalesce(F.sum(F.expr("degree * (degree - 1) div 2")), F.lit(0))
+                    .cast("bigint").alias("v")).withColumn("m", F.lit("wedges")),
     ]
     stacked = parts[0]
     for p in parts[1:]:

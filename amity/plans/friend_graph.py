@@ -2,7 +2,7 @@
 
 ``FriendGraph`` holds the raw line tables and builds each relation when it is
 first asked for, once per object. The relations that most reports join (list
-entries, list sizes, friendships, degrees and profiles) are written to the
+entries, list sizes, friendships, degrees, mutual friends and profiles) are written to the
 checkpoint folder: the lines are parsed once, and adaptive execution can split
 the joins of accounts that hold a large share of the rows.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from amity.operators import ages as age_ops
 from amity.operators import graph as graph_ops
 from amity.operators import mutual as mutual_ops
+from amity.operators import structure
 from amity.session import written
 from amity.sources import friend_lines, lookups, profile_lines
 
@@ -87,9 +88,13 @@ class FriendGraph:
     def degrees(self) -> DataFrame:
         return written(graph_ops.degrees(self.edges), "degrees")
 
+    @cached_property
+    def oriented(self) -> DataFrame:
+        return written(structure.oriented_edges(self.edges, self.degrees), "oriented-friendships")
+
     @cached_property
     def mutual(self) -> DataFrame:
-        return mutual_ops.mutual_friends(self.darcs, self.sizes, self.edges)
+        return written(mutual_ops.mutual_friends(self.darcs, self.sizes, self.edges), "mutual-friends")
 
     # profiles -----------------------------------------------------------
     def _need_profiles(self) -> DataFrame:

@@ -47,13 +47,14 @@ def current_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def friend_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Friend-list lines that fail validation, with the reason."""
-    return friend_lines.friend_line_rejects(read_table(spark, tables_dir, FRIEND_LINES))
+    """Friend-list lines that fail validation, with the reason, saved as a quarantine table."""
+    return written(friend_lines.friend_line_rejects(read_table(spark, tables_dir, FRIEND_LINES)), "friend-line-rejects")
 
 
 def profile_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile lines that fail validation, with the reason."""
-    return profile_lines.profile_line_rejects(read_table(spark, tables_dir, PROFILE_LINES))
+    """Profile lines that fail validation, with the reason, saved as a quarantine table."""
+    return written(profile_lines.profile_line_rejects(read_table(spark, tables_dir, PROFILE_LINES)),
+                   "profile-line-rejects")
 
 
 def profile_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,8 +104,8 @@ def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_mutual_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten pairs sharing most friends."""
-    return mutual_ops.top_mutual_pairs(_graph(spark, tables_dir).mutual, 10)
+    """The ten pairs sharing most friends, from the saved mutual-friends table; saved as a table too."""
+    return written(mutual_ops.top_mutual_pairs(_graph(spark, tables_dir).mutual, 10), "top-mutual-pairs")
 
 
 def pairs_ranked_by_mutual_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,13 +226,10 @@ def _top_pair_details(g: FriendGraph, mutual: DataFrame) -> DataFrame:
 
 
 def mutual_friend_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Names and cities of the shared friends of the top-ranked pair, read from the saved
-    mutual-friends text; the result is also written as text."""
+    """Names and cities of the shared friends of the top-ranked pair, from the saved
+    mutual-friends table; the result is also written as text."""
     g = _graph(spark, tables_dir)
-    saved_path = fresh_path(spark, "mutual_friends_text")
-    text.write_mutual_friends_text(g.mutual, saved_path)
-    saved = text.read_mutual_friends_text(spark, saved_path)
-    details = _top_pair_details(g, saved)
+    details = written(_top_pair_details(g, g.mutual), "friend-details")
     text.write_friend_details_text(details, fresh_path(spark, "friend_details_text"))
     return details
 
@@ -335,23 +333,23 @@ def dangling_friend_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
-    return structure.triangle_count(structure.edge_triangles(g.edges, g.degrees))
+    return structure.triangle_count(structure.triangles(g.oriented))
 
 
 def triangles_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
-    return structure.triangles_per_user(structure.edge_triangles(g.edges, g.degrees))
+    return structure.triangles_per_user(structure.triangles(g.oriented))
 
 
 def clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
-    per_user = structure.triangles_per_user(structure.edge_triangles(g.edges, g.degrees))
+    per_user = structure.triangles_per_user(structure.triangles(g.oriented))
     return structure.clustering_coefficients(g.degrees, per_user)
 
 
 def graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
-    tri = structure.triangle_count(structure.edge_triangles(g.edges, g.degrees))
+    tri = structure.triangle_count(structure.triangles(g.oriented))
     return structure.graph_summary(g.users, g.darcs, g.edges, graph_ops.one_way_arcs(g.darcs),
                                    g.degrees, tri)
 
@@ -431,7 +429,7 @@ def two_hop_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def triangle_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triangle estimate from a 90% hash sample of the edges."""
     g = _graph(spark, tables_dir)
-    return approx.triangle_estimate(g.edges, g.degrees, keep=0.9)
+    return approx.triangle_estimate(g.edges, keep=0.9)
 
 
 def similar_friend_lists_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,10 +76,10 @@ def test_triangles_and_clustering(case):
         if b in adj[a] and c in adj[a] and c in adj[b]:
             total += 1
             tri.update([a, b, c])
-    et = structure.edge_triangles(g.edges, g.degrees)
+    et = structure.triangles(g.oriented)
     assert structure.triangle_count(et).first()[0] == total
     assert dict(map(tuple, structure.triangles_per_user(et).collect())) == dict(tri)
-    est = approx.triangle_estimate(g.edges, g.degrees, keep=1.0).first()[0]
+    est = approx.triangle_estimate(g.edges, keep=1.0).first()[0]
     assert est == total
 
 
