@@ -6,6 +6,8 @@ import pytest
 
 from amity.operators import mutual as mutual_ops
 from amity.plans import reports
+from amity.plans.friend_graph import FRIEND_LINES, FriendGraph, read_table
+from amity.sources.friend_lines import friend_sets
 
 
 def plan_text(df) -> str:
@@ -22,7 +24,15 @@ def test_no_python_udf_and_no_cartesian_product(spark, sf0001, name):
 
 
 def test_top_pairs_use_a_bounded_top_k(spark, sf0001):
-    assert "TakeOrderedAndProject" in plan_text(reports.top_mutual_pairs(spark, sf0001))
+    saved = FriendGraph.from_dir(spark, sf0001).mutual
+    assert "TakeOrderedAndProject" in plan_text(mutual_ops.top_mutual_pairs(saved))
+
+
+def test_shared_friends_are_found_by_equal_keys(spark, sf0001):
+    g = FriendGraph.from_dir(spark, sf0001)
+    plan = plan_text(mutual_ops.mutual_friends(g.darcs, g.sizes, g.edges))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan
 
 
 def test_pair_filter_reaches_the_saved_table_scan(spark, tmp_path, sf0001):
@@ -34,5 +44,5 @@ def test_pair_filter_reaches_the_saved_table_scan(spark, tmp_path, sf0001):
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
-    plan = plan_text(reports.mutual_friends(spark, sf0001))
+    plan = plan_text(friend_sets(read_table(spark, sf0001, FRIEND_LINES)))
     assert "landed_at" not in plan.split("ReadSchema")[1].split("\n")[0]
