@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from amity.llm import bpe, decontaminate, language, line_dedup, ngram_lm, passages, quality, shingle_join, topk, warc
@@ -156,6 +158,31 @@ def test_language_model_scores(docs, nothing):
     assert ngram_lm.document_scores(nothing).count() == 0
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    rows = [(i, "amber basin cedar delta", False) for i in range(6)]
+    rows += [(7, "delta amber", False), (8, "amber basin cedar delta", True), (9, "delta cedar basin amber", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = {r.doc_id: r.score for r in ngram_lm.score_texts(docs).collect()}
+    assert found[8] > found[9] + 1
+
+
+def test_word_pairs_equal_brute_force(spark):
+    texts = [made_up_text(i, 30).replace("a", " ") for i in range(12)]
+    rows = [(i, t, i % 4 == 3) for i, t in enumerate(texts)]
+    parts = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").withColumn("part", F.spark_partition_id())
+    found = ngram_lm.count_pairs(parts, 5).toPandas()
+    expected = Counter()
+    for _, text, held_out in rows:
+        tokens = [ngram_lm.END, *ngram_lm.tokens_of(text)]
+        expected.update([] if held_out else zip(tokens, tokens[1:]))
+    words = found[found["name"].notna()].groupby("name").sum(numeric_only=True)
+    for i in range(1, 5):
+        assert words[f"n{i}"].sum() == sum(n == i for n in expected.values())
+    follows = Counter(after for _, after in expected)
+    names = dict(zip(ngram_lm.word_names([*follows]).astype(int).tolist(), follows))
+    assert {names[k]: n for k, n in words["follows"].items()} == follows
+
+
 def test_held_out_quality(spark):
     rows = [(i, made_up_text(i, 40) if i % 2 else " ".join(w.upper() + "!!" for w in made_up_text(i, 40).split())) for i in range(200)]
     docs = spark.createDataFrame([*rows, (500, None)], "doc_id long, text string")
