@@ -8,8 +8,8 @@ For every text the probability of each language combines
 * its host: how often each language was found on the host, smoothed towards
   the host's suffix group and that towards the whole corpus.
 
-The trigram table is fitted on a bounded sample of texts with a declared
-language; the host, suffix and corpus counts cover every text and are made by
+The trigram table is fitted on a bounded sample of the texts that declare each
+language, so that rare languages count as well; the host, suffix and corpus counts cover every text and are made by
 grouped aggregation.
 """
 
@@ -26,10 +26,8 @@ from amity.llm.common import salted_left_join, staged
 
 #: Hashed byte trigrams with a likelihood of their own.
 CELLS = 1 << 16
-#: Texts with a declared language that the trigram table is fitted on, at most.
+#: Texts of each declared language that the trigram table is fitted on, about and at most.
 FIT_TEXTS = 6000
-#: Languages with fewer fitting texts are not told apart.
-LEAST_TEXTS = 20
 #: Trigrams overlap and aren't independent: their evidence counts as that of this many at most.
 TEXT_WEIGHT = 40.0
 #: How far a declared language is trusted, and host and suffix counts against their parent group.
@@ -78,38 +76,40 @@ def _pieces(batch: pd.DataFrame, letters: int = 4_000_000) -> Iterator[pd.DataFr
 def fit_trigrams(texts: DataFrame, fit_texts: int = FIT_TEXTS) -> tuple[list[str], np.ndarray]:
     """Log likelihoods of trigram cells by language, from texts with a ``declared`` language.
 
-    ``texts`` has ``id``, ``text`` and ``declared``. At most ``fit_texts``
-    rows are used, chosen by a hash of their id. The table has one row for
-    each language and a last column of zeros for trigrams that say nothing.
+    ``texts`` has ``id``, ``text`` and ``declared``. Every declared language
+    takes part, with all its texts or about ``fit_texts`` of them, chosen by a
+    hash of their id. The table has one row for each language and a last column
+    of zeros for trigrams that say nothing.
     """
     labelled = texts.where("declared is not null and text is not null")
-    chosen = (labelled.select("id").orderBy(F.xxhash64("id"), "id").limit(fit_texts).distinct())
+    shares = labelled.groupBy("declared").agg((F.lit(float(fit_texts)) / F.count("*")).alias("share"))
+    chosen = (labelled.join(F.broadcast(shares), "declared")  # one row for each language
+              .where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.col("share") * (1 << 30)))
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
-        texts_of: dict[str, int] = {}
         for batch in batches:
             for rows in _pieces(batch):
                 for language, own in rows.groupby("declared"):
                     found = np.bincount(_cells(own["text"])[0], minlength=CELLS + 1)[:CELLS]
                     totals[language] = totals.get(language, 0) + found
-                    texts_of[language] = texts_of.get(language, 0) + len(own)
         for language, found in totals.items():
             cells = np.flatnonzero(found)
-            yield pd.DataFrame({"declared": language, "cell": [-1, *cells], "n": [texts_of[language], *found[cells]]})
+            yield pd.DataFrame({"declared": language, "cell": [-1, *cells], "n": [1, *found[cells]]})
 
-    counts = (labelled.join(F.broadcast(chosen), "id").select("text", "declared")
+    counts = (chosen.select("text", "declared")
               .mapInPandas(count, "declared string, cell int, n long")
               .groupBy("declared", "cell").agg(F.sum("n").alias("n")).toPandas())  # languages times cells at most
-    size = counts[counts["cell"] < 0].set_index("declared")["n"]
-    languages = sorted(size.index[size >= min(LEAST_TEXTS, size.max())]) if len(size) else []
-    table = np.zeros((len(languages), CELLS + 1))
+    languages = sorted(counts["declared"].unique())
+    table = np.zeros((len(languages), CELLS + 1), np.float32)
     for row, language in enumerate(languages):
         own = counts[(counts["declared"] == language) & (counts["cell"] >= 0)]
-        table[row, own["cell"]] = own["n"]
-    known = table[:, :CELLS] + 0.1
-    table[:, :CELLS] = np.log(known / known.sum(axis=1, keepdims=True))
-    return languages, table.astype(np.float32)
+        found = np.zeros(CELLS)
+        found[own["cell"]] = own["n"]
+        # Trigrams not seen yet get as much as there are different ones, so that few texts are enough.
+        found += max(1, len(own)) / CELLS
+        table[row, :CELLS] = np.log(found / found.sum())
+    return languages, table
 
 
 def text_evidence(texts: DataFrame, languages: list[str], table: np.ndarray) -> DataFrame:

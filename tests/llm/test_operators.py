@@ -201,5 +201,13 @@ def test_languages(spark, nothing):
     assert language.documents_in_known_language(nothing).count() == 0
 
 
+def test_rare_languages_take_part(spark):
+    rows = [(i, made_up_text(i, 20), "en", None, None) for i in range(400)]
+    rows += [(1000 + i, "talo joen rannalla oli vanha ja hiljainen", "fi" if i else None, None, None) for i in range(4)]
+    texts = spark.createDataFrame(rows, "id long, text string, declared string, suffix string, host string")
+    found = {r.id: r.language for r in language.identify_languages(texts, fit_texts=50).collect()}
+    assert all(name == ("fi" if i >= 1000 else "en") for i, name in found.items())
+
+
 def test_vocabulary_comes_from_the_environment():
     assert vocabulary_file().startswith(os.environ["TOKENIZER_DIR"])
