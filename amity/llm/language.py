@@ -9,7 +9,9 @@ For every text the probability of each language combines
   the host's suffix group and that towards the whole corpus.
 
 The trigram table is fitted on a bounded sample of the texts that declare each
-language, so that rare languages count as well; the host, suffix and corpus counts cover every text and are made by
+language, so that rare languages count as well. One more outcome, ``OTHER``,
+stands for letters of none of these languages: there every group of three
+letters is as likely as any other. The host, suffix and corpus counts cover every text and are made by
 grouped aggregation.
 """
 
@@ -28,6 +30,8 @@ from amity.llm.common import salted_left_join, staged
 CELLS = 1 << 16
 #: Texts of each declared language that the trigram table is fitted on, about and at most.
 FIT_TEXTS = 6000
+#: The outcome for texts in none of the fitted languages, and its log likelihood of any trigram of 26 letters and a separator.
+OTHER, ANY_LETTERS = "und", -3 * float(np.log(27))
 #: Trigrams overlap and aren't independent: their evidence counts as that of this many at most.
 TEXT_WEIGHT = 40.0
 #: How far a declared language is trusted, and host and suffix counts against their parent group.
@@ -81,7 +85,7 @@ def fit_trigrams(texts: DataFrame, fit_texts: int = FIT_TEXTS) -> tuple[list[str
     hash of their id. The table has one row for each language and a last column
     of zeros for trigrams that say nothing.
     """
-    labelled = texts.where("declared is not null and text is not null")
+    labelled = texts.where(F.col("text").isNotNull() & (F.col("declared") != OTHER))
     shares = labelled.groupBy("declared").agg((F.lit(float(fit_texts)) / F.count("*")).alias("share"))
     chosen = (labelled.join(F.broadcast(shares), "declared")  # one row for each language
               .where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.col("share") * (1 << 30)))
@@ -139,7 +143,8 @@ def identify_languages(texts: DataFrame, fit_texts: int = FIT_TEXTS) -> DataFram
     ``texts`` has ``id``, ``text``, ``declared`` (a language code or null),
     ``suffix`` (of the address, or null) and ``host`` (or null). Returns
     ``id``, ``declared``, ``language``, ``probability`` and ``grams``, the
-    number of letter groups the text offered. A text without letters has only
+    number of letter groups the text offered. The language is ``OTHER`` if the
+    text fits none that is declared in the corpus. A text without letters has only
     the other evidence. Without any declared language in the corpus, language
     and probability are null. Repeated rows give repeated rows.
     """
@@ -148,13 +153,15 @@ def identify_languages(texts: DataFrame, fit_texts: int = FIT_TEXTS) -> DataFram
     if not languages:
         return texts.select("id", "declared", F.lit(None).cast("string").alias("language"),
                             F.lit(None).cast("double").alias("probability"), F.lit(0).cast("long").alias("grams"))
+    languages = [*languages, OTHER]
+    table = np.vstack([table, np.append(np.full(CELLS, ANY_LETTERS, np.float32), np.float32(0))])
     n = len(languages)
     names = F.array(*map(F.lit, languages))
     likely = staged(text_evidence(texts, languages, table), "language-evidence")
 
     # First reading: text and declaration alone decide which language counts for the host.
-    wrong = np.log((1 - DECLARED_TRUST) / max(1, n - 1)) if n > 1 else 0.0
-    said = F.transform(names, lambda name: F.when(F.col("declared").isNull() | ~F.array_contains(names, F.col("declared")), 0.0)
+    wrong = np.log((1 - DECLARED_TRUST) / (n - 1))
+    said = F.transform(names, lambda name: F.when(F.col("declared").isNull() | (F.col("declared") == OTHER) | ~F.array_contains(names, F.col("declared")), 0.0)
                        .when(name == F.col("declared"), float(np.log(DECLARED_TRUST))).otherwise(float(wrong)))
     likely = likely.withColumn("evidence", F.zip_with("evidence", said, lambda a, b: a + b))
     best = F.array_position("evidence", F.array_max("evidence")).cast("int") - 1
@@ -206,12 +213,13 @@ def documents_in_known_language(docs: DataFrame, least_probability: float = 0.5)
     """The documents whose language can be told, with all their columns.
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` (the declared language) and
-    ``source`` (its host). A document is rejected if its text holds no letters
-    or no language reaches ``least_probability``.
+    ``source`` (its host). A document is rejected if its text holds no letters,
+    is in no language that the corpus declares, or if no language reaches
+    ``least_probability``.
     """
     found = identify_languages(docs.select(
         F.col("doc_id").alias("id"), "text", language_code(F.col("lang")).alias("declared"),
         F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host")))
-    rejected = found.where((F.col("grams") == 0) | (F.col("probability") < least_probability)).select(
+    rejected = found.where((F.col("grams") == 0) | (F.col("language") == OTHER) | (F.col("probability") < least_probability)).select(
         F.col("id").alias("doc_id")).distinct()
     return docs.join(rejected, "doc_id", "left_anti")

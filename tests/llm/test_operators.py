@@ -201,6 +201,18 @@ def test_languages(spark, nothing):
     assert language.documents_in_known_language(nothing).count() == 0
 
 
+def test_texts_in_no_known_language_are_rejected(spark):
+    rnd = random.Random(9)
+    known = {"en": "the house by the river was old and quiet", "de": "das alte haus stand ruhig über dem fluss"}
+    rows = [(i, " ".join(rnd.sample(known[code].split(), 8)), code if i % 3 else None, "host", 0, "x")
+            for i, code in enumerate(["en", "de"] * 60)]
+    # Texts of random letters are made up for the test.
+    noise = [" ".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)) for _ in range(20)]
+    others = ["старый дом у реки был тихим", "河边的老房子很安静", "talo joen rannalla oli vanha ja hiljainen", *noise]
+    docs = spark.createDataFrame(rows + [(1000 + i, t, None, "host", 0, "x") for i, t in enumerate(others)], DOCS)
+    assert sorted(r.doc_id for r in language.documents_in_known_language(docs).collect()) == list(range(120))
+
+
 def test_rare_languages_take_part(spark):
     rows = [(i, made_up_text(i, 20), "en", None, None) for i in range(400)]
     rows += [(1000 + i, "talo joen rannalla oli vanha ja hiljainen", "fi" if i else None, None, None) for i in range(4)]
