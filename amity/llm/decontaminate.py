@@ -4,8 +4,13 @@ Benchmark items are cut into phrases of ``PHRASE`` words. The index stores
 where the corpus uses the words that can decide a phrase. Each phrase starts
 from the postings of its rarest word, shifted by the word's place in the
 phrase, and keeps the places where the shifted postings of its other words
-agree, which is read from the document's own words. Every step is a Spark
-expression, join or grouping.
+agree, which is read from the document's own words.
+
+Proximity matches are phrases that recur with a few words changed, dropped or
+put in between. They start from several of a phrase's rarest words, of which
+some must be left, and keep the places where enough of its words stand within
+some slack of their own place. Every step is a Spark expression, join or
+grouping.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from amity.llm.common import staged
 
 #: Words of a phrase that must recur exactly.
 PHRASE = 10
+#: Words of a phrase that a proximity match may lack, and how far the others may be shifted.
+CHANGED, SLACK = 2, 2
 #: Phrases that are sent to every task; a larger benchmark is joined by shuffling.
 BROADCAST_PHRASES = 100_000
 #: Lists of places in so many documents are sent to every task; more are joined by shuffling.
@@ -44,6 +51,18 @@ def benchmark_phrases(items: DataFrame, phrase: int = PHRASE) -> DataFrame:
             .groupBy("phrase_words").agg(F.collect_set("item_id").alias("items")))
 
 
+def _around_postings(texts: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
+    """Where the texts use each ``word`` of ``terms``: ``at``, and up to ``reach`` ``words`` to both sides from ``begin`` on."""
+    postings = staged(texts.select("doc_id", F.posexplode("words").alias("at", "word")).join(terms, "word")
+                      .groupBy("doc_id").agg(F.collect_set(F.col("at") + 1).alias("places")), "benchmark-postings")
+    few = postings.count() <= BROADCAST_DOCUMENTS
+    # Only the words that a phrase could cover, so that whole texts aren't copied for every posting.
+    near = F.transform("places", lambda at: F.struct(
+        at.alias("at"), F.greatest(at - reach, F.lit(1)).alias("begin"), F.element_at("words", at).alias("word"),
+        F.slice("words", F.greatest(at - reach, F.lit(1)), 2 * reach + 1).alias("words")))
+    return texts.join(F.broadcast(postings) if few else postings, "doc_id").select("doc_id", F.inline(near))
+
+
 def phrase_hits(docs: DataFrame, items: DataFrame, phrase: int = PHRASE) -> DataFrame:
     """Where the documents repeat phrases of the benchmark.
 
@@ -65,22 +84,48 @@ def phrase_hits(docs: DataFrame, items: DataFrame, phrase: int = PHRASE) -> Data
         .where("not unused").join(phrases, "phrase_words")
         .select(F.col("rarest.word").alias("word"), F.col("rarest.place").alias("place"), "phrase_words", "items"),
         "benchmark-keys")
-    postings = staged(texts.select("doc_id", F.posexplode("words").alias("at", "word"))
-                      .join(sized(keys.select("word").distinct()), "word")
-                      .groupBy("doc_id").agg(F.collect_set(F.col("at") + 1).alias("places")), "benchmark-postings")
-    few = postings.count() <= BROADCAST_DOCUMENTS
-    # Around each posting, the words that a phrase could cover, so that whole texts aren't copied for every posting.
-    near = F.transform("places", lambda at: F.struct(
-        at.alias("at"), F.greatest(at - (phrase - 1), F.lit(1)).alias("begin"), F.element_at("words", at).alias("word"),
-        F.slice("words", F.greatest(at - (phrase - 1), F.lit(1)), 2 * phrase - 1).alias("words")))
     first = F.col("at") - F.col("place")
     inside = first - F.col("begin") + 1
-    return (texts.join(F.broadcast(postings) if few else postings, "doc_id")
-            .select("doc_id", F.inline(near)).join(sized(keys), "word")
+    return (_around_postings(texts, sized(keys.select("word").distinct()), phrase - 1).join(sized(keys), "word")
             .where((inside >= 1) & (F.slice("words", F.greatest(inside, F.lit(1)), F.size("phrase_words")) == F.col("phrase_words")))
             .select("doc_id", first.alias("first"), F.size("phrase_words").alias("length"), "items"))
 
 
+def proximity_hits(docs: DataFrame, items: DataFrame, phrase: int = PHRASE, changed: int = CHANGED,
+                   slack: int = SLACK) -> DataFrame:
+    """Where the documents repeat phrases of the benchmark, exactly or nearly.
+
+    Of a phrase, all words but ``changed`` must stand at most ``slack`` words
+    from their place. Items with fewer words than a phrase have no proximity
+    matches. The columns are those of ``phrase_hits``, where ``first`` is the
+    place that the first word would have.
+    """
+    phrases = staged(benchmark_phrases(items, phrase).where(F.size("phrase_words") == phrase), "near-phrases")
+    small = phrases.count() <= BROADCAST_PHRASES
+    sized = lambda df: F.broadcast(df) if small else df
+    texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
+    terms = (phrases.select("phrase_words", F.posexplode("phrase_words").alias("place", "word"))
+             .groupBy("phrase_words", "word").agg(F.collect_list("place").alias("places")))
+    used = (texts.select(F.explode("words").alias("word")).join(sized(terms.select("word").distinct()), "word")
+            .groupBy("word").agg(F.count("*").alias("uses")))
+    # Of the rarest words, ``changed`` may be missing: two of the others are left, and one of these is looked up.
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "word", "places"))), 1, changed + 2)
+    keys = staged(terms.join(used, "word", "left").groupBy("phrase_words").agg(rarest.alias("rarest"))
+                  .join(phrases, "phrase_words")
+                  .select("phrase_words", "items", F.col("rarest.word").alias("rare"), F.explode(F.slice("rarest", 1, changed + 1)).alias("key"))
+                  .where("key.uses > 0")
+                  .select("phrase_words", "items", "rare", F.col("key.word").alias("word"), F.explode("key.places").alias("place")),
+                  "near-keys")
+    first = F.col("at") - F.col("place")
+    begins = lambda i: first + i - F.col("begin") + 1 - slack  # of the words around place i, counted in ``words``
+    found = F.filter("phrase_words", lambda word, i: F.array_contains(
+        F.slice("words", F.greatest(begins(i), F.lit(1)), F.greatest(F.least(begins(i), F.lit(1)) + 2 * slack, F.lit(0))), word))
+    return (_around_postings(texts, sized(keys.select("word").distinct()), phrase - 1 + slack).join(sized(keys), "word")
+            .where(F.size(F.array_intersect("words", "rare")) >= F.greatest(F.size("rare") - changed, F.lit(1)))
+            .where(F.size(found) >= phrase - changed)
+            .select("doc_id", first.alias("first"), F.lit(phrase).alias("length"), "items").distinct())
+
+
 def contamination(docs: DataFrame, items: DataFrame, phrase: int = PHRASE) -> DataFrame:
     """How much of every document repeats the benchmark.
 
@@ -114,5 +159,6 @@ def contamination_digests(docs: DataFrame, items: DataFrame, phrase: int = PHRAS
 
 
 def uncontaminated_documents(docs: DataFrame, items: DataFrame, phrase: int = PHRASE) -> DataFrame:
-    """The documents that repeat no phrase of the benchmark, with all their columns."""
-    return docs.join(phrase_hits(docs, items, phrase).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that repeat no phrase of the benchmark, exactly or nearly, with all their columns."""
+    hits = phrase_hits(docs, items, phrase).select("doc_id").union(proximity_hits(docs, items, phrase).select("doc_id"))
+    return docs.join(hits.distinct(), "doc_id", "left_anti")

@@ -115,6 +115,18 @@ def test_contamination(spark, nothing):
     assert decontaminate.uncontaminated_documents(docs, items.limit(0)).count() == 4
 
 
+def test_changed_benchmark_passages_are_found(spark):
+    words = made_up_text(21, 30).split()
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    changed = ["new" if i % 6 == 3 else w for i, w in enumerate(words)]
+    longer = [x for i, w in enumerate(words) for x in ([w, "new"] if i % 8 == 5 else [w])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(
+        [changed, longer, words[::-1], words[:7], ["so", *words], changed[:10]])], "doc_id long, text string")
+    assert {r.doc_id for r in decontaminate.phrase_hits(docs, items).collect()} == {4}
+    assert {r.doc_id for r in decontaminate.proximity_hits(docs, items).collect()} == {0, 1, 4, 5}
+    assert sorted(r.doc_id for r in decontaminate.uncontaminated_documents(docs, items).collect()) == [2, 3]
+
+
 def test_top_products(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 8))
