@@ -104,6 +104,13 @@ def test_repeated_lines(spark, nothing):
     assert line_dedup.without_repeated_lines(nothing).columns == nothing.columns
 
 
+def test_lines_with_a_changed_word_are_repeats(spark):
+    words = made_up_text(31, 16).split()
+    texts = [" ".join(words), *[" ".join([*words[:i], "changed", *words[i + 1:]]) for i in range(16)], made_up_text(32, 16)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in line_dedup.repeated_lines(docs).collect()) == list(range(1, 17))
+
+
 def test_contamination(spark, nothing):
     item = "alpha bravo charlie delta echo foxtrot golf hotel india juliet kilo"
     items = spark.createDataFrame([(1, item), (2, "Lima mike"), (3, None), (4, "")], "item_id long, text string")
