@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.llm import bpe, decontaminate, language, line_dedup, ngram_lm, passages, quality, shingle_join, topk, warc
+from amity.llm import (
+    bpe, decontaminate, language, line_dedup, near_dedup, ngram_lm, passages, quality, shingle_join, topk, warc)
 from amity.llm.common import table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -53,6 +54,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shingle_join.near_duplicates(table(spark, tables_dir, "documents"))
 
 
+def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, and whether the document is the one that stays."""
+    return near_dedup.duplicate_groups(table(spark, tables_dir, "documents"))
+
+
 def closest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten vectors with the largest inner product for every hundredth one, on whole numbers."""
     vectors = topk.integer_vectors(table(spark, tables_dir, "embeddings"))
