@@ -7,9 +7,10 @@ of the similarity, and a pair is given up once it reaches the threshold with
 less than the chosen probability. The others are confirmed on their full sets.
 
 Only groups are asked for, not all links, so a bucket needn't compare all its
-pairs. First its texts meet one pivot each, which joins nearly all of a large
-group of copies with a single comparison a text. Then only texts that still
-belong to different groups meet, so the result is the same as if all had met.
+pairs. First each text meets one pivot, which joins nearly all of a large group
+of copies with a single comparison a text. Then texts that share a bucket but
+still belong to different groups meet, if they also share a rare shingle, as
+sets that are similar enough always do. The result is as if all had met.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ WIDTH, PERCENT = 4, 80
 BANDS, ROWS = 26, 5
 #: Signature values in a batch, and the chance of losing a pair at the threshold over all batches.
 BATCH, MISS = 26, 1e-4
-#: Times that every bucket meets a single text before those still apart meet each other.
-PIVOT_ROUNDS = 2
+#: Counters for the uses of shingles; each shingle is counted in one of them.
+COUNTERS = 1 << 20
+#: Sizes of sets in one class differ by up to this factor.
+CLASS = 1.12
 
 
 def shingle_set(text: str | None, width: int = WIDTH) -> np.ndarray:
@@ -101,6 +104,11 @@ def _links(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) ->
     return staged(full.where(enough(F.col("shared"), F.size("shingles"), F.size("other"))).select("id", "pivot"), "links")
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    """Texts connected by links: ``id`` and ``root``, the least id of the group."""
+    return connected(links.select("id", F.col("pivot").alias("key")).union(links.select(F.col("pivot").alias("id"), "pivot")))
+
+
 def _still_apart(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """The buckets that hold texts of different groups: ``key``, ``id`` and ``group``."""
     placed = staged(buckets.select("key", "id").join(groups, "id", "left").select(
@@ -109,15 +117,53 @@ def _still_apart(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return staged(placed.join(mixed, "key", "left_semi"), "mixed-buckets")
 
 
+def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Keys under which similar texts are sure to meet: ``key``, ``id`` and ``group``.
+
+    Two sets as similar as asked share so many shingles that one of them is
+    among the first few of either, whatever order all sets follow. Here the
+    order starts with rare shingles, so texts that merely share a common
+    passage don't meet. How many come first depends on both sizes; texts are
+    dealt to classes of similar size and have keys for each class near theirs.
+    """
+    here = staged(sets.join(members.select("id", "group").distinct(), "id"), "sets-apart")
+    counts = (here.select(F.explode("shingles").alias("s")).groupBy(F.pmod("s", F.lit(COUNTERS)).alias("counter"))
+              .agg(F.count("*").alias("n")).toPandas())
+    uses = np.zeros(COUNTERS, np.int32)
+    uses[counts["counter"].to_numpy(np.int64)] = np.minimum(counts["n"], np.iinfo(np.int32).max)
+    sent = here.sparkSession.sparkContext.broadcast(uses)
+    reach = int(np.ceil(np.log(100 / percent) / np.log(CLASS)))
+
+    def keys(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts, lengths = [np.zeros(0, np.int64)], []
+            for found in batch["shingles"]:
+                found = np.sort(np.asarray(found, np.int64))
+                found = found[np.argsort(sent.value[found % COUNTERS], kind="stable")]
+                own, before = int(np.log(len(found)) / np.log(CLASS)), len(parts)
+                for other in range(max(0, own - reach), own + reach + 1):
+                    # The least number of shingles shared with a similar set of that class.
+                    shared = int(np.ceil(percent / (100 + percent) * (len(found) + int(CLASS ** other)) - 1e-6))
+                    if shared <= len(found):
+                        first = found[:len(found) - max(shared, 1) + 1].view(np.uint64)
+                        both = min(own, other) * 1000 + max(own, other)
+                        parts.append((first * np.uint64(0x9E3779B97F4A7C15) + np.uint64(both)).view(np.int64))
+                lengths.append(sum(map(len, parts[before:])))
+            yield pd.DataFrame({"key": np.concatenate(parts), "id": np.repeat(batch["id"].to_numpy(), lengths),
+                                "group": np.repeat(batch["group"].to_numpy(), lengths)})
+
+    return here.select("id", "group", "shingles").mapInPandas(keys, "key long, id long, group long")
+
+
 def _across_groups(buckets: DataFrame) -> DataFrame:
-    """The pairs of texts of different groups that share a bucket.
+    """The pairs of texts of different groups that share a key.
 
-    All but the largest group of a bucket look for partners in it, so a large
-    group never meets itself.
+    All but the largest group of a key look for partners, so a large group
+    never meets itself.
     """
     counts = buckets.groupBy("key", "group").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("key").agg(F.max(F.struct("n", "group"))["group"].alias("largest"))
-    members = staged(salted_join(buckets, largest, ["key"]), "bucket-members")
+    largest = counts.groupBy("key").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
+    members = staged(salted_join(buckets, largest.where("groups > 1"), ["key"]), "bucket-members")
     seekers = members.where("group != largest").select("key", F.col("id").alias("pivot"), F.col("group").alias("own"))
     met = salted_join(members, seekers, ["key"]).where("group != own and (group = largest or id < pivot)")
     return met.select(F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()
@@ -141,20 +187,17 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH
     band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", F.lit(4 * ROWS * i + 1), F.lit(4 * ROWS)))
     bands = texts.select("id", F.explode(F.array(*map(band, range(BANDS)))).alias("key"))
     shared = bands.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
-    buckets = staged(bands.join(shared, "key", "left_semi").withColumn("group", F.col("id")), "buckets")
+    buckets = staged(bands.join(shared, "key", "left_semi"), "buckets")
     sets = staged(_full_sets(docs, buckets.select("id").distinct(), width), "full-sets")
-    links, groups = None, None
-    for turn in range(PIVOT_ROUNDS + 1):
-        if turn == PIVOT_ROUNDS:
-            pairs = _across_groups(buckets)
-        else:
-            pivots = buckets.groupBy("key").agg(F.min_by("id", F.xxhash64(F.lit(turn), "id")).alias("pivot"))
-            pairs = salted_join(buckets, pivots, ["key"]).where("id != pivot").select("id", "pivot").distinct()
-        found = _links(pairs, texts, sets, percent)
-        links = found if links is None else links.union(found)
-        groups = connected(links.select("id", F.col("pivot").alias("key")).union(links.select(F.col("pivot").alias("id"), "pivot")))
-        if turn < PIVOT_ROUNDS:
-            buckets = _still_apart(buckets, groups)
+    members = staged(texts.join(sets.select("id"), "id", "left_semi").drop("name"), "signatures")
+    # Each text meets the pivot with which it shares most buckets.
+    pivots = buckets.groupBy("key").agg(F.min("id").alias("pivot"))
+    meetings = salted_join(buckets, pivots, ["key"]).where("id != pivot").groupBy("id", "pivot").agg(F.count("*").alias("n"))
+    first = meetings.groupBy("id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot"))
+    links = _links(first, members, sets, percent)
+    apart = _still_apart(buckets, _groups(links))
+    rare = staged(_rare_shingles(apart, sets, percent), "rare-shingles")
+    groups = _groups(links.union(_links(_across_groups(rare), members, sets, percent)))
     known = texts.join(groups, "id", "left").select("name", F.coalesce("root", "id").alias("root"))
     found = salted_left_join(signed.select("doc_id", "n_shingles", "name"), known, ["name"], F.col("doc_id"))
     return found.groupBy("doc_id").agg(
