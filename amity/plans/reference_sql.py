@@ -620,14 +620,14 @@ FROM placed GROUP BY requested_by
 EXPORT_RELATIONS = r"""
 WITH
 ex_tok AS (
-  SELECT export_date, line, string_split(line, chr(9)) AS fields,
+  SELECT source_file, landed_at, export_date, line, string_split(line, chr(9)) AS fields,
          trim(string_split(line, chr(9))[1], ' ' || chr(13)) AS first,
          list_filter(list_transform(string_split(coalesce(string_split(line, chr(9))[2], ''), ','),
                                     lambda t: trim(t, ' ' || chr(13))),
                      lambda t: t <> '') AS entries
   FROM (SELECT DISTINCT ON (source_file, byte_offset) * FROM friend_list_exports)),
 ex_valid AS (
-  SELECT export_date, CAST(first AS BIGINT) AS user_id,
+  SELECT source_file, landed_at, export_date, CAST(first AS BIGINT) AS user_id,
          list_transform(entries, lambda t: CAST(t AS BIGINT)) AS friends
   FROM ex_tok
   WHERE len(fields) <= 2 AND regexp_full_match(first, '[0-9]+') AND TRY_CAST(first AS BIGINT) IS NOT NULL
@@ -684,3 +684,55 @@ FROM named a JOIN named b ON b.user_id = a.friend_id AND b.friend_id = a.user_id
 JOIN named x ON x.user_id = a.user_id JOIN named y ON y.user_id = a.friend_id AND y.friend_id = x.friend_id
 WHERE a.user_id < a.friend_id GROUP BY a.user_id, a.friend_id
 """
+
+# The lists of every user right before and right after each late file, and all pairs of friends at these moments.
+LATE_FILE_IMPACT = EXPORT_RELATIONS + """,
+files AS (
+  SELECT *, row_number() OVER (ORDER BY landed_at, source_file, export_date) AS n
+  FROM (SELECT DISTINCT source_file, export_date, landed_at FROM friend_list_exports)),
+late AS (SELECT * FROM files WHERE landed_at >= export_date + INTERVAL 2 DAY),
+moments AS (SELECT n, n - 1 AS moment FROM late UNION ALL SELECT n, n FROM late),
+arrived AS (
+  SELECT v.user_id, v.export_date, v.friends, f.n FROM ex_valid v JOIN files f USING (source_file, export_date, landed_at)),
+newest AS (
+  SELECT m.n, m.moment, a.user_id, max(a.export_date) AS export_date
+  FROM (SELECT DISTINCT n, moment FROM moments) m JOIN arrived a ON a.n <= m.moment GROUP BY ALL),
+named AS (
+  SELECT DISTINCT s.n, s.moment, s.user_id, unnest(a.friends) AS friend_id
+  FROM newest s JOIN arrived a ON a.user_id = s.user_id AND a.export_date = s.export_date AND a.n <= s.moment),
+counts AS (
+  SELECT a.n, a.moment, a.user_id AS user_a, a.friend_id AS user_b, count(*) AS shared
+  FROM named a JOIN named b ON b.n = a.n AND b.moment = a.moment AND b.user_id = a.friend_id AND b.friend_id = a.user_id
+  JOIN named x ON x.n = a.n AND x.moment = a.moment AND x.user_id = a.user_id
+  JOIN named y ON y.n = a.n AND y.moment = a.moment AND y.user_id = a.friend_id AND y.friend_id = x.friend_id
+  WHERE a.user_id < a.friend_id GROUP BY ALL),
+changes AS (
+  SELECT n, user_a, user_b, sum(CASE WHEN moment = n THEN shared ELSE -shared END) AS change FROM counts GROUP BY ALL)
+SELECT source_file, export_date, landed_at, count(*) FILTER (change > 0) AS pairs_raised,
+       count(*) FILTER (change < 0) AS pairs_lowered, CAST(coalesce(sum(change), 0) AS BIGINT) AS net_change
+FROM late LEFT JOIN changes USING (n) GROUP BY source_file, export_date, landed_at
+"""
+
+LOOKUP_ANSWERS_AT_REQUEST_TIME = EXPORT_RELATIONS + """,
+typed AS (
+  SELECT DISTINCT ON (lookup_id) lookup_id, CAST(requested_at AS DATE) AS day, trim(person_a, ' ') AS a, trim(person_b, ' ') AS b
+  FROM pair_lookups),
+asked AS (
+  SELECT lookup_id, day, least(CAST(a AS BIGINT), CAST(b AS BIGINT)) AS user_a, greatest(CAST(a AS BIGINT), CAST(b AS BIGINT)) AS user_b
+  FROM typed WHERE regexp_full_match(a, '[0-9]+') AND regexp_full_match(b, '[0-9]+')
+    AND TRY_CAST(a AS BIGINT) IS NOT NULL AND TRY_CAST(b AS BIGINT) IS NOT NULL),
+dated AS (
+  SELECT q.*, (SELECT max(export_date) FROM exports x WHERE x.user_id = q.user_a AND x.export_date <= q.day) AS export_a,
+         (SELECT max(export_date) FROM exports x WHERE x.user_id = q.user_b AND x.export_date <= q.day) AS export_b
+  FROM asked q),
+answers AS (
+  SELECT q.lookup_id, list_sort(list(x.friend_id)) AS mutual_friends
+  FROM dated q
+  JOIN entries a ON a.user_id = q.user_a AND a.export_date = q.export_a AND a.friend_id = q.user_b
+  JOIN entries b ON b.user_id = q.user_b AND b.export_date = q.export_b AND b.friend_id = q.user_a
+  JOIN entries x ON x.user_id = q.user_a AND x.export_date = q.export_a
+  JOIN entries y ON y.user_id = q.user_b AND y.export_date = q.export_b AND y.friend_id = x.friend_id
+  WHERE q.user_a < q.user_b GROUP BY q.lookup_id)
+SELECT t.lookup_id, d.user_a, d.user_b, d.export_a, d.export_b, s.mutual_friends
+FROM typed t LEFT JOIN dated d USING (lookup_id) LEFT JOIN answers s USING (lookup_id)
+"""

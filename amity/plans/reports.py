@@ -22,12 +22,13 @@ from amity.operators import learning
 from amity.operators import lookups as lookup_ops
 from amity.operators import mutual as mutual_ops
 from amity.operators import neighborhood
+from amity.operators import standing
 from amity.operators import structure
 from amity.plans import batch_reports
 from amity.plans.friend_graph import FRIEND_EXPORTS, FRIEND_LINES, PAIR_LOOKUPS, PROFILE_LINES, FriendGraph, read_table
 from amity.session import fresh_path, written
 from amity.sources import audit, friend_lines, profile_lines, text
-from amity.sources.lookups import distinct_lookups
+from amity.sources.lookups import distinct_lookups, parse_lookups
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> FriendGraph:
@@ -300,6 +301,17 @@ def friendship_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.friendship_history(_dated_entries(spark, tables_dir))
 
 
+def late_file_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pairs' shared-friend counts each late file of lists raised and lowered when it arrived."""
+    return standing.late_file_impact(read_table(spark, tables_dir, FRIEND_EXPORTS))
+
+
+def lookup_answers_at_request_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answer to every lookup from the lists that stood on the day it was made."""
+    lookups = parse_lookups(read_table(spark, tables_dir, PAIR_LOOKUPS))
+    return standing.lookup_answers(lookups, exports.valid_export_lines(read_table(spark, tables_dir, FRIEND_EXPORTS)))
+
+
 def compact_friend_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All ids renumbered from 0, saved as a table and as friend-list text."""
     g = _graph(spark, tables_dir)

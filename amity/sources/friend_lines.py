@@ -36,9 +36,9 @@ def _list_text(second_field: Column) -> Column:
     dropped, as plain regex rewrites (code-generated, no per-entry lambdas)."""
     s = F.coalesce(second_field, F.lit(""))
     s = F.regexp_replace(s, "[ \r]*,[ \r]*", ",")
-    s = F.regexp_replace(s, "^[ \r]+|[ \r]+$", "")
+    s = F.regexp_replace(s, r"^[ \r]+|[ \r]+\z", "")
     s = F.regexp_replace(s, ",{2,}", ",")
-    return F.regexp_replace(s, "^,|,$", "")
+    return F.regexp_replace(s, r"^,|,\z", "")
 
 
 def parse_friend_lines(raw: DataFrame, dedupe: bool = True, keep: Sequence[str] = ()) -> DataFrame:
@@ -64,7 +64,7 @@ def parse_friend_lines(raw: DataFrame, dedupe: bool = True, keep: Sequence[str]
         F.split("_list", ",", -1).try_cast("array<bigint>"))
     parsed = parsed.select("*", ids.alias("_ids"))
     # an entry that overflows casts to null; array_join marks it with "-", which no digit run holds
-    entries_ok = (F.col("_list").rlike("^[0-9,]*$")
+    entries_ok = (F.col("_list").rlike(r"^[0-9,]*\z")
                   & ~F.array_join("_ids", ",", "-").contains("-"))
     reason = (
         F.when(is_blank("line"), F.lit("blank"))

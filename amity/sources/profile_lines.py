@@ -28,7 +28,7 @@ def parse_profile_lines(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     One trailing carriage return is removed and empty fields at the end are
     ignored before counting fields, so a line ending in a comma has fewer.
     """
-    body = F.regexp_replace(F.regexp_replace("line", "\r\\z", ""), ",+$", "")
+    body = F.regexp_replace(F.regexp_replace("line", "\r\\z", ""), r",+\z", "")
     fields = F.split(body, ",", -1)
     first = strip_chars(F.get(fields, 0), SPACE_PAD)
     reason = (
