@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from amity.operators import ages as age_ops
 from amity.operators import approx
+from amity.operators import bridges
 from amity.operators import compact
 from amity.operators import details as details_ops
 from amity.operators import exports
 from amity.operators import graph as graph_ops
+from amity.operators import introductions
 from amity.operators import iterative
 from amity.operators import learning
 from amity.operators import lookups as lookup_ops
@@ -30,6 +32,9 @@ from amity.session import fresh_path, written
 from amity.sources import audit, friend_lines, profile_lines, text
 from amity.sources.lookups import distinct_lookups, parse_lookups
 
+#: The platform's own account, which most users list; reports on people leave it out.
+PLATFORM_ID = 1
+
 
 def _graph(spark: SparkSession, tables_dir: str) -> FriendGraph:
     return FriendGraph.from_dir(spark, tables_dir)
@@ -312,6 +317,16 @@ def lookup_answers_at_request_time(spark: SparkSession, tables_dir: str) -> Data
     return standing.lookup_answers(lookups, exports.valid_export_lines(read_table(spark, tables_dir, FRIEND_EXPORTS)))
 
 
+def earliest_introductions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon the user with the largest id could meet everyone else through friends of friends."""
+    people = written(friendship_history(spark, tables_dir).where(~F.lit(PLATFORM_ID).isin(F.col("user_a"), F.col("user_b"))), "history")
+    source = people.agg(F.max(F.greatest("user_a", "user_b"))).first()[0]
+    if source is None:
+        return spark.createDataFrame([], "user_id bigint, met_on date, introduced_by bigint")
+    start = people.where(F.lit(source).isin(F.col("user_a"), F.col("user_b"))).agg(F.min("friends_from")).first()[0]
+    return introductions.earliest_introductions(people, source, start)
+
+
 def compact_friend_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All ids renumbered from 0, saved as a table and as friend-list text."""
     g = _graph(spark, tables_dir)
@@ -373,6 +388,13 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return iterative.connected_components(g.users, g.neighbors)
 
 
+def friendship_bridges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friendships between people whose loss alone would split their group."""
+    g = _graph(spark, tables_dir)
+    return bridges.bridges(g.users.where(F.col("user_id") != PLATFORM_ID),
+                           g.edges.where(~F.lit(PLATFORM_ID).isin(F.col("user_a"), F.col("user_b"))))
+
+
 def _busiest_pair_user(g: FriendGraph) -> int:
     top = _top_pair(g.mutual)
     return top[0] if top else -1
