@@ -10,8 +10,9 @@ sum and 1 to the count.
 from __future__ import annotations
 
 import datetime
+import time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amity.functions.ids import parse_int32
@@ -82,9 +83,21 @@ def stage_rows(averages: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def write_stage(stage: DataFrame, path: str) -> DataFrame:
-    """Save the stage table (replacing an earlier attempt at the same path) and read it back."""
-    stage.write.mode("overwrite").parquet(path)
-    return stage.sparkSession.read.parquet(path)
+    """Save the stage table at ``path`` and read it back.
+
+    Each run adds a folder of its own below ``path``, and only the latest one is
+    read. So a rerun replaces the stage, also after a stop halfway, while readers of
+    the earlier stage are not disturbed.
+    """
+    stage.write.parquet(f"{path}/run={time.time_ns()}")
+    return read_stage(stage.sparkSession, path)
+
+
+def read_stage(spark: SparkSession, path: str) -> DataFrame:
+    """The latest stage saved at ``path``."""
+    runs = spark.read.parquet(path)
+    latest = max(name.rsplit("run=", 1)[1].split("/")[0] for name in runs.inputFiles())
+    return spark.read.parquet(f"{path}/run={latest}")
 
 
 def rank_friend_ages(stage: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def two_hop_reach(users: DataFrame, edges: DataFrame, lg_config_k: int = 12,
     # hot connectors (at most 1 / hot_share of them, each at most 2^lg_config_k
     # bytes) are broadcast instead, and the copies merge map-side.
     hot = hot_keys(via, ["c"], hot_share)
-    hot_sketch = F.broadcast(sketch.join(F.broadcast(hot), "c").drop("_hot"))
+    hot_sketch = F.broadcast(sketch.join(F.broadcast(hot), "c").drop("_parts"))
     cold_rows = via.join(F.broadcast(hot), "c", "left_anti").join(sketch, "c")
     hot_rows = via.join(hot_sketch, "c")
     reach = (cold_rows.unionByName(hot_rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from amity.operators.graph import shared_members
 from amity.operators.ordering import global_rank, top_k
+from amity.session import written
 
 
 def pair_order():
@@ -26,10 +27,15 @@ def mutual_friends(darcs: DataFrame, sizes: DataFrame, edges: DataFrame) -> Data
             .agg(F.array_sort(F.collect_list("m")).alias("mutual_friends")))
 
 
-def mutual_friend_counts(mutual: DataFrame) -> DataFrame:
-    """Number of shared friends per pair (no shuffle)."""
-    return mutual.select("user_a", "user_b",
-                         F.size("mutual_friends").cast("bigint").alias("mutual_count"))
+def shared_friend_counts(darcs: DataFrame, sizes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Number of shared friends per edge, counted before the shuffle; no list is built."""
+    return (shared_members(edges.select("user_a", "user_b"), darcs, sizes, member="m")
+            .groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("mutual_count")))
+
+
+def counted(mutual: DataFrame) -> DataFrame:
+    """Number of shared friends per pair, from saved lists (no shuffle)."""
+    return mutual.select("user_a", "user_b", F.size("mutual_friends").cast("bigint").alias("mutual_count"))
 
 
 def top_mutual_pairs(mutual: DataFrame, k: int = 10) -> DataFrame:
@@ -41,40 +47,45 @@ def top_mutual_pairs(mutual: DataFrame, k: int = 10) -> DataFrame:
         F.col("rank").cast("int").alias("rank"), "user_a", "user_b", "mutual_count", "mutual_friends")
 
 
-def pairs_ranked_by_mutual_count(mutual: DataFrame) -> DataFrame:
+def top_pairs_by_count(counts: DataFrame, darcs: DataFrame, sizes: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`top_mutual_pairs` from counts: only the k pairs found get their lists."""
+    top = written(top_k(counts, pair_order(), k).select(F.col("rank").cast("int").alias("rank"), *counts.columns), "top-pairs")
+    return top.join(mutual_friends(darcs, sizes, top), ["user_a", "user_b"]).select(
+        "rank", "user_a", "user_b", "mutual_count", "mutual_friends").orderBy("rank")
+
+
+def pairs_ranked_by_mutual_count(counts: DataFrame) -> DataFrame:
     """Every pair in one total order by shared-friend count, with consecutive ranks."""
-    return global_rank(mutual_friend_counts(mutual), pair_order())
+    return global_rank(counts, pair_order())
 
 
-def mutual_count_histogram(mutual: DataFrame) -> DataFrame:
+def mutual_count_histogram(counts: DataFrame) -> DataFrame:
     """How many pairs share each number of friends."""
-    return (mutual_friend_counts(mutual).groupBy("mutual_count")
+    return (counts.groupBy("mutual_count")
             .agg(F.count(F.lit(1)).alias("pairs")))
 
 
-def mutual_count_quantiles(mutual: DataFrame, qs=(0.5, 0.9, 0.99, 0.999),
+def mutual_count_quantiles(counts: DataFrame, qs=(0.5, 0.9, 0.99, 0.999),
                            accuracy: int = 10000) -> DataFrame:
     """Approximate percentiles of the shared-friend count (one streaming sketch, no sort).
 
     ``percentile_approx`` returns a value present in the data with rank error
     about 1/accuracy.
     """
-    counts = mutual_friend_counts(mutual)
     est = counts.agg(F.percentile_approx("mutual_count", list(qs), accuracy).alias("v"))
     return est.select(F.posexplode("v").alias("i", "value")).select(
         F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"),
         F.col("value").cast("bigint").alias("value"))
 
 
-def pairs_without_mutuals(edges: DataFrame, mutual: DataFrame) -> DataFrame:
+def pairs_without_mutuals(edges: DataFrame, counts: DataFrame) -> DataFrame:
     """Edges whose two lists share nobody: the pairs the mutual-friends report leaves out."""
     return edges.select("user_a", "user_b").join(
-        mutual.select("user_a", "user_b"), ["user_a", "user_b"], "left_anti")
+        counts.select("user_a", "user_b"), ["user_a", "user_b"], "left_anti")
 
 
-def jaccard_of_pairs(mutual: DataFrame, sizes: DataFrame) -> DataFrame:
+def jaccard_of_pairs(counts: DataFrame, sizes: DataFrame) -> DataFrame:
     """Shared over combined distinct ids, for each mutual-friends pair."""
-    counts = mutual_friend_counts(mutual)
     sa = sizes.select(F.col("user_id").alias("user_a"), F.col("n").alias("_na"))
     sb = sizes.select(F.col("user_id").alias("user_b"), F.col("n").alias("_nb"))
     joined = counts.join(sa, "user_a").join(sb, "user_b")
@@ -83,12 +94,11 @@ def jaccard_of_pairs(mutual: DataFrame, sizes: DataFrame) -> DataFrame:
                          (F.col("mutual_count") / union).cast("double").alias("jaccard"))
 
 
-def best_friend_per_user(mutual: DataFrame) -> DataFrame:
+def best_friend_per_user(counts: DataFrame) -> DataFrame:
     """Per user in some pair, the partner sharing most friends, ties to the smaller id.
 
     A partial ``min`` over (−count, partner) picks the best partner without a window.
     """
-    counts = mutual_friend_counts(mutual)
     both = (counts.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("other"), "mutual_count")
             .unionByName(counts.select(F.col("user_b").alias("user_id"),
                                        F.col("user_a").alias("other"), "mutual_count")))

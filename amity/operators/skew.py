@@ -1,12 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A hub account can be the key of a third of all arcs. In a shuffle join every
-row of that key lands in one task. :func:`salted_join` finds the keys that
-hold more than ``share`` of the big side's rows (at most ``1 / share`` keys,
-so the set is small by construction and safe to broadcast), spreads each hot
-key's big-side rows over ``salts`` buckets by a hash of the row, and copies
-the matching small-side rows into every bucket. Cold keys join as usual in
-bucket 0.
+row of that key lands in one task. :func:`salted_join` finds the keys that hold
+more rows than a task should get, deals each one's big-side rows to as many
+parts as it takes, and copies the matching small-side rows to every part. Other
+keys join as usual. There are fewer such keys than shuffle partitions, so their
+list is small by construction and safe to broadcast.
 """
 
 from __future__ import annotations
@@ -16,35 +15,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SHARE = 0.001
-DEFAULT_SALTS = 64
+def hot_keys(big: DataFrame, on: Sequence[str], share: float | None = None) -> DataFrame:
+    """Keys of ``big`` holding more than ``share`` of its rows, with the ``_parts`` to deal them to.
 
-
-def hot_keys(big: DataFrame, on: Sequence[str], share: float = DEFAULT_SHARE) -> DataFrame:
-    """Keys of ``big`` holding more than ``share`` of its rows, with ``_hot`` = true.
-
-    At most ``1 / share`` rows; the counting is a partial aggregate.
+    By default that is one task's even share, given the number of shuffle
+    partitions. At most ``1 / share`` rows; the counting is a partial aggregate.
     """
-    total = big.count()
-    floor = max(1, int(total * share))
+    share = share or 1 / int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    floor = max(1, int(big.count() * share))
     return (big.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > floor).select(*on, F.lit(True).alias("_hot")))
+            .where(F.col("_n") > floor).select(*on, F.ceil(F.col("_n") / floor).alias("_parts")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                share: float = DEFAULT_SHARE, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """``big.join(small, on, how)`` with hot keys of ``big`` split over ``salts`` tasks.
+                share: float | None = None) -> DataFrame:
+    """``big.join(small, on, how)`` with the hot keys of ``big`` dealt to several tasks.
 
     ``how`` is "inner" or "left" (rows of ``big`` are kept); results are the
     same rows as the plain join.
     """
     on = list(on)
     hot = F.broadcast(hot_keys(big, on, share))
-    salted_big = (big.join(hot, on, "left")
-                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
-                              .otherwise(F.lit(0)))
-                  .drop("_hot"))
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    parts = F.coalesce("_parts", F.lit(1))
+    salted_big = big.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*big.columns), parts)).drop("_parts")
     salted_small = (small.join(hot, on, "left")
-                    .withColumn("_salt", F.explode(copies)).drop("_hot"))
+                    .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))).drop("_parts"))
     return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")

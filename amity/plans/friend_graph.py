@@ -1,8 +1,8 @@
 """One object that derives every relation of the friendship graph from the raw tables.
 
 ``FriendGraph`` holds the raw line tables and builds each relation when it is
-first asked for, once per object. The relations that most reports join (list
-entries, list sizes, friendships, degrees, mutual friends and profiles) are written to the
+first asked for, once per object. The relations that most reports join (parsed
+lines, list entries, list sizes, friendships, degrees, mutual friends and profiles) are written to the
 checkpoint folder: the lines are parsed once, and adaptive execution can split
 the joins of accounts that hold a large share of the rows.
 """
@@ -60,17 +60,22 @@ class FriendGraph:
     def friend_lists(self) -> DataFrame:
         return friend_lines.read_friend_lists(self.friend_line_rows)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Valid lines, parsed once for all relations below."""
+        return written(friend_lines.valid_friend_lines(self.friend_line_rows), "friend-lines")
+
     @cached_property
     def users(self) -> DataFrame:
-        return friend_lines.friend_list_users(self.friend_line_rows)
+        return self.lines.select("user_id").distinct()
 
     @cached_property
     def arcs(self) -> DataFrame:
-        return friend_lines.friend_arcs(self.friend_line_rows)
+        return friend_lines.list_entries(self.lines)
 
     @cached_property
     def darcs(self) -> DataFrame:
-        return written(friend_lines.friend_sets(self.friend_line_rows), "list-entries")
+        return written(friend_lines.list_sets(self.lines), "list-entries")
 
     @cached_property
     def sizes(self) -> DataFrame:
@@ -96,6 +101,11 @@ class FriendGraph:
     def mutual(self) -> DataFrame:
         return written(mutual_ops.mutual_friends(self.darcs, self.sizes, self.edges), "mutual-friends")
 
+    @cached_property
+    def shared_counts(self) -> DataFrame:
+        """How many friends each pair shares, without their lists."""
+        return written(mutual_ops.shared_friend_counts(self.darcs, self.sizes, self.edges), "shared-friend-counts")
+
     # profiles -----------------------------------------------------------
     def _need_profiles(self) -> DataFrame:
         if self.profile_line_rows is None:

@@ -106,49 +106,50 @@ def mutual_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mutual_ops.mutual_friend_counts(_graph(spark, tables_dir).mutual)
+    return _graph(spark, tables_dir).shared_counts
 
 
 def top_mutual_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten pairs sharing most friends, from the saved mutual-friends table; saved as a table too."""
-    return written(mutual_ops.top_mutual_pairs(_graph(spark, tables_dir).mutual, 10), "top-mutual-pairs")
+    g = _graph(spark, tables_dir)
+    return written(mutual_ops.top_pairs_by_count(g.shared_counts, g.darcs, g.sizes, 10), "top-mutual-pairs")
 
 
 def pairs_ranked_by_mutual_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mutual_ops.pairs_ranked_by_mutual_count(_graph(spark, tables_dir).mutual)
+    return mutual_ops.pairs_ranked_by_mutual_count(_graph(spark, tables_dir).shared_counts)
 
 
 def mutual_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mutual_ops.mutual_count_histogram(_graph(spark, tables_dir).mutual)
+    return mutual_ops.mutual_count_histogram(_graph(spark, tables_dir).shared_counts)
 
 
 def mutual_count_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mutual_ops.mutual_count_quantiles(_graph(spark, tables_dir).mutual)
+    return mutual_ops.mutual_count_quantiles(_graph(spark, tables_dir).shared_counts)
 
 
 def friend_pairs_without_mutuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
-    return mutual_ops.pairs_without_mutuals(g.edges, g.mutual)
+    return mutual_ops.pairs_without_mutuals(g.edges, g.shared_counts)
 
 
 def jaccard_friend_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
-    return mutual_ops.jaccard_of_pairs(g.mutual, g.sizes)
+    return mutual_ops.jaccard_of_pairs(g.shared_counts, g.sizes)
 
 
 def best_friend_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mutual_ops.best_friend_per_user(_graph(spark, tables_dir).mutual)
+    return mutual_ops.best_friend_per_user(_graph(spark, tables_dir).shared_counts)
 
 
-def _top_pair(mutual: DataFrame) -> tuple[int, int] | None:
-    row = mutual_ops.top_mutual_pairs(mutual, 1).select("user_a", "user_b").first()
+def _top_pair(counts: DataFrame) -> tuple[int, int] | None:
+    row = counts.orderBy(*mutual_ops.pair_order()).select("user_a", "user_b").first()
     return (row["user_a"], row["user_b"]) if row else None
 
 
 def mutual_friends_of_top_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pairs of the first user of the top-ranked pair."""
     g = _graph(spark, tables_dir)
-    top = _top_pair(g.mutual)
+    top = _top_pair(mutual_ops.counted(g.mutual))
     user = top[0] if top else -1
     return mutual_ops.mutual_friends_of_user(g.mutual, user)
 
@@ -168,23 +169,24 @@ def friend_age_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return age_ops.friend_age_coverage(g.arcs, g.profiles, g.ages)
 
 
-def stage_friend_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-user friend-age averages with address and birth date, written as a stage table
-    in a new folder and read back."""
-    return age_ops.write_stage(_graph(spark, tables_dir).stage, fresh_path(spark, "friend_age_stage"))
+def stage_friend_ages(spark: SparkSession, tables_dir: str, stage_path: str | None = None) -> DataFrame:
+    """Per-user friend-age averages with address and birth date, written as a stage table and read back.
+
+    A run at the same ``stage_path`` replaces the stage; without a path it gets a new folder.
+    """
+    return age_ops.write_stage(_graph(spark, tables_dir).stage, stage_path or fresh_path(spark, "friend_age_stage"))
 
 
-def _staged_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stage = age_ops.write_stage(_graph(spark, tables_dir).stage, fresh_path(spark, "friend_age_stage"))
-    return age_ops.rank_friend_ages(stage)
+def _staged_ranking(spark: SparkSession, tables_dir: str, stage_path: str | None = None) -> DataFrame:
+    return age_ops.rank_friend_ages(stage_friend_ages(spark, tables_dir, stage_path))
 
 
-def friend_age_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+def friend_age_ranking(spark: SparkSession, tables_dir: str, stage_path: str | None = None) -> DataFrame:
     """Every user with friends, ranked by the average age of the friends they list.
 
-    Stages the averages, sorts the stage into the ranking and writes the ranking as text.
+    Stages the averages at ``stage_path``, sorts the stage into the ranking and writes the ranking as text.
     """
-    ranking = _staged_ranking(spark, tables_dir)
+    ranking = _staged_ranking(spark, tables_dir, stage_path)
     text.write_age_ranking_text(ranking, fresh_path(spark, "friend_age_ranking"))
     return ranking
 
@@ -225,7 +227,7 @@ def write_top_pairs_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _top_pair_details(g: FriendGraph, mutual: DataFrame) -> DataFrame:
-    top = _top_pair(mutual)
+    top = _top_pair(mutual_ops.counted(mutual))
     if top is None:
         return details_ops.mutual_friend_details(mutual, g.profiles, -1, -1)
     return details_ops.mutual_friend_details(mutual, g.profiles, *top)
@@ -396,7 +398,7 @@ def friendship_bridges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _busiest_pair_user(g: FriendGraph) -> int:
-    top = _top_pair(g.mutual)
+    top = _top_pair(g.shared_counts)
     return top[0] if top else -1
 
 

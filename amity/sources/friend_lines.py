@@ -6,7 +6,7 @@ file and offset are one physical line delivered twice.
 
 The per-line parse needs no shuffle. Only the de-duplication of physical lines
 (hash on file and offset, evenly spread) and the optional merge of one user's
-lines shuffle. Graph jobs start from :func:`friend_arcs`, which never gathers a
+lines shuffle. Graph jobs start from :func:`list_entries`, which never gathers a
 whole list into one row, so a hub whose list spans millions of lines does not
 become one giant row.
 """
@@ -107,26 +107,20 @@ def read_friend_lists(raw: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.flatten(F.collect_list("friends"))).alias("friends")))
 
 
-def friend_list_users(raw: DataFrame) -> DataFrame:
-    """Ids owning at least one valid line (the users of the friend-list table).
-
-    Built on the same de-duplicated parsed lines as the arcs, so one query
-    parses and shuffles the lines once (the exchange is reused).
-    """
-    return valid_friend_lines(raw).select("user_id").distinct()
+def list_entries(lines: DataFrame) -> DataFrame:
+    """One row per entry of valid lines: who lists whom. Repeats and self-entries are kept."""
+    return lines.select("user_id", F.explode("friends").alias("friend_id"))
 
 
-def friend_sets(raw: DataFrame) -> DataFrame:
-    """Distinct (user_id, friend_id) over all valid lines: lists read as sets.
+def list_sets(lines: DataFrame) -> DataFrame:
+    """Distinct (user_id, friend_id) over valid lines: lists read as sets.
 
     Entries repeated within a line are dropped before the explode, so fewer
     rows reach the ``distinct`` shuffle.
     """
-    return (valid_friend_lines(raw)
-            .select("user_id", F.explode(F.array_distinct("friends")).alias("friend_id")).distinct())
+    return lines.select("user_id", F.explode(F.array_distinct("friends")).alias("friend_id")).distinct()
 
 
-def friend_arcs(raw: DataFrame) -> DataFrame:
-    """One row per list entry: who lists whom. Repeats and self-entries are kept."""
-    return valid_friend_lines(raw).select(
-        "user_id", F.explode("friends").alias("friend_id"))
+def friend_sets(raw: DataFrame) -> DataFrame:
+    """:func:`list_sets` of raw lines."""
+    return list_sets(valid_friend_lines(raw))

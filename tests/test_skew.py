@@ -14,8 +14,8 @@ def test_salted_join_equals_plain_join(spark, how):
         [(i, 1) for i in range(300)] + [(i, i % 50 + 2) for i in range(600)] + [(7, 4), (7, 4), (8, 9)],
         "user_id long, friend_id long")
     small = spark.createDataFrame([(k, k * 10) for k in range(1, 52)], "friend_id long, age long")
-    assert [r.friend_id for r in hot_keys(big, ["friend_id"], 0.1).collect()] == [1]
-    got = sorted(map(tuple, salted_join(big, small, ["friend_id"], how, share=0.1, salts=8)
+    assert [tuple(r) for r in hot_keys(big, ["friend_id"], 0.1).collect()] == [(1, 4)]
+    got = sorted(map(tuple, salted_join(big, small, ["friend_id"], how, share=0.1)
                      .select("user_id", "friend_id", "age").collect()))
     want = sorted(map(tuple, big.join(small, ["friend_id"], how)
                       .select("user_id", "friend_id", "age").collect()))

@@ -211,3 +211,12 @@ def test_reports_do_not_depend_on_partitioning(spark):
     assert (sorted(map(tuple, age_ops.rank_friend_ages(g7.stage).collect()))
             == sorted(map(tuple, age_ops.rank_friend_ages(g.stage).collect())))
     assert g7.mutual.where(F.size("mutual_friends") == 0).count() == 0
+
+
+def test_a_second_run_replaces_the_stage(spark, tmp_path):
+    path = str(tmp_path / "stage")
+    rows = spark.createDataFrame([(1, 30.0), (2, 40.0)], "user_id bigint, avg_friend_age double")
+    assert age_ops.write_stage(rows, path).count() == 2
+    assert sorted(map(tuple, age_ops.write_stage(rows.where("user_id = 2"), path).collect())) == [(2, 40.0)]
+    assert age_ops.read_stage(spark, path).count() == 1
+    assert age_ops.write_stage(rows.limit(0), path).count() == 0
