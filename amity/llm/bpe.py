@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 WORD_END = "</w>"
 #: Words and known transitions a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 120_000
 
 
 def byte_letters() -> dict[int, str]:

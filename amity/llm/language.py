@@ -70,7 +70,7 @@ def _cells(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return cells, starts[:-1]
 
 
-def _pieces(batch: pd.DataFrame, letters: int = 4_000_000) -> Iterator[pd.DataFrame]:
+def _pieces(batch: pd.DataFrame, letters: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """Parts of a batch with a bounded amount of text each (or one row)."""
     sizes = batch["text"].str.len().fillna(0).to_numpy().cumsum()
     for _, rows in batch.groupby((sizes // letters).astype(int), sort=False):

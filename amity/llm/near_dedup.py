@@ -33,9 +33,11 @@ BANDS, ROWS = 26, 5
 #: Signature values in a batch, and the chance of losing a pair at the threshold over all batches.
 BATCH, MISS = 26, 1e-4
 #: Counters for the uses of shingles; each shingle is counted in one of them.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 17
 #: Sizes of sets in one class differ by up to this factor.
 CLASS = 1.12
+#: Tables of ids up to this length are sent to every task (a number a row), so that texts stay where they are.
+BROADCAST_ROWS = 1_000_000
 
 
 def shingle_set(text: str | None, width: int = WIDTH) -> np.ndarray:
@@ -68,7 +70,8 @@ def _full_sets(docs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "shingles": [shingle_set(t, width).view(np.int64) for t in batch["text"]]})
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(texts.select("id"), "id", "left_semi")
+    ids = F.broadcast(texts) if texts.count() <= BROADCAST_ROWS else texts
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
     return rows.mapInPandas(cut, "id long, shingles array<long>").dropDuplicates(["id"])
 
 
@@ -188,7 +191,7 @@ def duplicate_groups(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH
     bands = texts.select("id", F.explode(F.array(*map(band, range(BANDS)))).alias("key"))
     shared = bands.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
     buckets = staged(bands.join(shared, "key", "left_semi"), "buckets")
-    sets = staged(_full_sets(docs, buckets.select("id").distinct(), width), "full-sets")
+    sets = staged(_full_sets(docs, staged(buckets.select("id").distinct(), "texts-met"), width), "full-sets")
     members = staged(texts.join(sets.select("id"), "id", "left_semi").drop("name"), "signatures")
     # Each text meets the pivot with which it shares most buckets.
     pivots = buckets.groupBy("key").agg(F.min("id").alias("pivot"))
