@@ -79,20 +79,34 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = REVISIT_FROM
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes between record marks: ``value``, numbered by ``n`` in file order within each byte range.
+    """The bytes between record marks: ``value``, its digest ``piece``, and where a task found it.
 
-    Scans of the same folder in one session split the files alike, so ``n``
-    names the same bytes each time.
+    ``block`` and ``n``, which numbers the pieces of a byte range in file
+    order, hold for one scan only: Spark may split the files otherwise in the
+    next. ``piece`` names the same bytes in every scan.
     """
     return spark.read.option("lineSep", MARK).text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("n"))
+        "value", F.sha2(F.col("value").cast("binary"), 256).alias("piece"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("n"))
+
+
+def _with_bytes(found: DataFrame, scan: DataFrame) -> DataFrame:
+    """Add to rows with a ``piece`` its bytes as ``value``, from a new scan.
+
+    Pieces with equal bytes are read as one, so copies of a page are joined to
+    a single row. Few wanted pieces are sent to every task.
+    """
+    wanted = found.select("piece").distinct()
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS // 10 else wanted
+    values = (scan.select("piece", F.col("value").cast("binary").alias("value")).join(wanted, "piece", "left_semi")
+              .groupBy("piece").agg(F.first("value").alias("value")))
+    return found.join(values, "piece")
 
 
 def _candidates(scan: DataFrame) -> DataFrame:
     """Every record mark of every file as a possible record, without the payload.
 
-    Columns: ``n``, ``file``, ``block`` (where the byte range of the task
+    Columns: ``piece``, ``file``, ``block`` (where the byte range of the task
     starts), ``at`` (offset of the mark), ``next`` (offset after the record
     that the header describes, null if it isn't a header), the header's
     fields, ``skip`` (bytes of the header), ``content`` (bytes of the payload)
@@ -123,7 +137,7 @@ def _candidates(scan: DataFrame) -> DataFrame:
     return (rows.withColumn("before", before).join(bases, ["file", "block"])
             .withColumn("at", F.col("base") + F.col("before") - mark).where("at >= 0")
             .withColumn("next", F.col("at") + mark + F.col("skip") + F.col("content") + F.lit(len(RECORD_END)))
-            .drop("size", "base", "before"))
+            .drop("size", "base", "before", "n"))
 
 
 def _exits(links: pd.DataFrame) -> pd.DataFrame:
@@ -189,19 +203,18 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     plain = found.where("record and whole")
     records = plain.select(*fields, F.col("content").alias("payload_bytes"), "payload_sha1")
     if payloads:
-        records = plain.join(scan.select("n", "value"), "n").select(*fields, F.col("content").alias("payload_bytes"), "payload_sha1", F.expr(
-            "substring(cast(value as binary), cast(skip + 1 as int), cast(content as int)) as payload"))
+        records = _with_bytes(plain, scan).select(
+            *fields, F.col("content").alias("payload_bytes"), "payload_sha1",
+            F.expr("substring(value, cast(skip + 1 as int), cast(content as int)) as payload"))
 
     # Payloads that hold marks: put the pieces together again.
     odd = found.where("record is null or not whole")
-    if (pieces := odd.count()) == 0:
+    if odd.isEmpty():
         return records
-    odd = F.broadcast(odd) if pieces <= BROADCAST_ROWS // 10 else odd
     start = F.last(F.when(F.col("record"), F.col("at")), ignorenulls=True).over(
         Window.partitionBy("file").orderBy("at"))
     head = lambda name: F.max(F.when(F.col("record"), F.col(name))).alias(name)
-    joined = (scan.select("n", F.col("value").cast("binary").alias("value")).join(odd, "n")
-              .withColumn("start", start).where("start is not null")
+    joined = (_with_bytes(odd.withColumn("start", start).where("start is not null"), scan)
               .groupBy("file", "start").agg(*map(head, [*fields, "content", "skip"]),
                                             F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
               .withColumn("bytes", F.aggregate("parts", F.lit(b""), lambda all, p: F.concat(all, F.lit(MARK.encode()), p["value"])))

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from amity.llm import bpe, decontaminate, language, line_dedup, ngram_lm, passages, quality, shingle_join, topk, warc
 from amity.llm.queries import vocabulary_file
+from amity.session import checkpoint_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, word string"
 WORDS = "amber basin cedar delta ember fjord grove heron inlet jetty knoll larch marsh north otter plume quarry ridge".split()
@@ -162,6 +163,36 @@ def test_archives_with_record_marks_inside_pages(spark):
     assert [(i, r.refers_to) for i, r in found.items() if r.record_type == "revisit"] == [(2, 3)]
 
 
+@pytest.mark.parametrize("payloads", [False, True])
+def test_archives_whose_files_are_split_otherwise_in_the_second_scan(spark, monkeypatch, payloads):
+    # Pages that pretend to hold records, made up for the test.
+    inner = "WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    pages = {i: f"<p>{i}</p>" + inner * (i % 7) + "x" * (i * 13 % 900) for i in range(200)} | {200: None, 201: inner * 9, 202: inner * 9}
+    rows = spark.createDataFrame(list(pages.items()), "page_id long, html string").selectExpr("*", "'http://a.example' as url")
+    path = f"{checkpoint_root(spark)}/split-otherwise-{payloads}"
+    setting, follow = "spark.sql.files.maxPartitionBytes", warc.record_starts
+    usual = spark.conf.get(setting)
+
+    def then_split_less(links):
+        spark.conf.set(setting, usual)
+        return follow(links)
+
+    monkeypatch.setattr(warc, "record_starts", then_split_less)
+    warc.write_archives(rows.coalesce(2), path)
+    spark.conf.set(setting, "3000")
+    try:
+        found = warc.read_archives(spark, path, payloads)
+        spark.conf.set(setting, "7000")
+        found = {r.page_id: r for r in found.collect()}
+    finally:
+        spark.conf.set(setting, usual)
+    assert found.keys() == pages.keys()
+    for page_id, html in pages.items():
+        if found[page_id].record_type == "response":
+            assert found[page_id].payload_sha1 == hashlib.sha1((html or "").encode()).hexdigest()
+            assert not payloads or bytes(found[page_id].payload) == (html or "").encode()
+
+
 def test_language_model_adds_to_one():
     words = [b"amber", b"basin", b"amber"]
     runs, n = np.unique(ngram_lm.letter_runs(words, 3), return_counts=True)
@@ -185,6 +216,22 @@ def test_language_model_knows_the_order_of_words(spark):
     assert found[8] > found[9] + 1
 
 
+def test_scores_do_not_depend_on_parts_and_the_base_equals_brute_force(spark):
+    texts = [made_up_text(i, 5 + 20 * i).replace("a", " ") for i in range(20)] + [None, "", " \n", "AMBER unseen"] * 2
+    rows = [(i, t, i % 4 == 3) for i, t in enumerate(texts)] + [(0, texts[0], False), (None, "amber", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    by_id = lambda found: sorted(map(tuple, found.collect()), key=lambda r: (r[0] is None, r[0] or 0))
+    one, many = by_id(ngram_lm.score_texts(docs.coalesce(1))), by_id(ngram_lm.score_texts(docs.repartition(7), part_bytes=300))
+    assert len(one) == len(rows) and [r[:5] for r in one] == [r[:5] for r in many]
+    assert np.allclose([r[5:] for r in one], [r[5:] for r in many])
+    counts = Counter(w for _, t, held_out in rows if not held_out for w in ngram_lm.tokens_of(t))
+    total = sum(counts.values())
+    for doc_id, _, n_tokens, n_known, train_tokens, base, _ in one[:-1]:
+        words = ngram_lm.tokens_of(texts[doc_id])
+        assert (n_tokens, n_known, train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
+        assert abs(base - sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)) < 1e-6
+
+
 def test_word_pairs_equal_brute_force(spark):
     texts = [made_up_text(i, 30).replace("a", " ") for i in range(12)]
     rows = [(i, t, i % 4 == 3) for i, t in enumerate(texts)]
