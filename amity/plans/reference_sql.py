@@ -675,6 +675,23 @@ SELECT user_a, user_b, f.day AS friends_from, l.next_day AS friends_until
 FROM periods JOIN dates f ON f.i = first JOIN dates l ON l.i = last
 """
 
+FRIENDSHIP_CLOSURE_RATES = "WITH history AS (" + FRIENDSHIP_HISTORY + """),
+days AS (
+  SELECT export_date AS day, lead(export_date) OVER (ORDER BY export_date) AS next_day
+  FROM (SELECT DISTINCT export_date FROM friend_list_exports)),
+known AS (
+  SELECT day, user_a, user_b FROM days JOIN history ON friends_from <= day AND (friends_until IS NULL OR friends_until > day)),
+sides AS (SELECT day, user_a AS via, user_b AS other FROM known UNION ALL SELECT day, user_b, user_a FROM known),
+few AS (SELECT day, via, other FROM sides QUALIFY count(*) OVER (PARTITION BY day, via) <= 5000),
+pairs AS (
+  SELECT day, a.other AS user_a, b.other AS user_b, count(*) AS shared_friends
+  FROM few a JOIN few b USING (day, via) WHERE a.other < b.other GROUP BY ALL)
+SELECT shared_friends, count(*) AS pairs, count(k.day) AS became_friends, count(k.day) / count(*) AS closure_rate
+FROM (FROM pairs ANTI JOIN known USING (day, user_a, user_b)) p JOIN days d USING (day)
+LEFT JOIN known k ON k.day = d.next_day AND k.user_a = p.user_a AND k.user_b = p.user_b
+WHERE d.next_day IS NOT NULL GROUP BY shared_friends
+"""
+
 MUTUAL_FRIENDS_FROM_EXPORTS = EXPORT_RELATIONS + """,
 named AS (
   SELECT e.user_id, e.friend_id FROM entries e

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from amity.operators import ages as age_ops
 from amity.operators import approx
 from amity.operators import bridges
+from amity.operators import closure
 from amity.operators import compact
 from amity.operators import details as details_ops
 from amity.operators import exports
@@ -22,6 +23,7 @@ from amity.operators import introductions
 from amity.operators import iterative
 from amity.operators import learning
 from amity.operators import lookups as lookup_ops
+from amity.operators import modularity
 from amity.operators import mutual as mutual_ops
 from amity.operators import neighborhood
 from amity.operators import standing
@@ -308,6 +310,12 @@ def friendship_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.friendship_history(_dated_entries(spark, tables_dir))
 
 
+def friendship_closure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often strangers become friends by the next export, by number of friends they share."""
+    dates = read_table(spark, tables_dir, FRIEND_EXPORTS).select("export_date").distinct()
+    return closure.friendship_closure_rates(friendship_history(spark, tables_dir), dates)
+
+
 def late_file_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many pairs' shared-friend counts each late file of lists raised and lowered when it arrived."""
     return standing.late_file_impact(read_table(spark, tables_dir, FRIEND_EXPORTS))
@@ -425,6 +433,12 @@ def label_propagation_communities(spark: SparkSession, tables_dir: str) -> DataF
     return iterative.label_propagation(g.users, g.neighbors, 5)
 
 
+def modularity_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities with many friendships inside and few between them."""
+    g = _graph(spark, tables_dir)
+    return modularity.modularity_communities(g.users, g.edges)
+
+
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank over distinct arcs between different ids; nodes are owners and listed ids."""
     g = _graph(spark, tables_dir)

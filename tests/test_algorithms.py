@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from amity.operators import approx, iterative, learning, structure
+from amity.operators import approx, iterative, learning, modularity, structure
 from amity.plans.friend_graph import FriendGraph
 
 SCHEMA = "source_file string, byte_offset bigint, line string, landed_at timestamp"
@@ -211,3 +211,29 @@ def test_link_model_tells_one_sided_pairs_inside_circles_from_others(spark):
     assert {p: r.listed_by for p, r in got.items()} == one_sided
     assert all(got[p].common_friends == 10 for p in inside)
     assert min(got[p].score for p in inside) > max(r.score for p, r in got.items() if p not in inside)
+
+
+def modularity_of(adj, community):
+    ends = sum(map(len, adj.values()))
+    inside = sum(community[u] == community[v] for u in adj for v in adj[u])
+    totals = collections.Counter()
+    for u in adj:
+        totals[community[u]] += len(adj[u])
+    return inside / ends - sum((n / ends) ** 2 for n in totals.values())
+
+
+def test_modularity_finds_planted_groups(spark):
+    rng = random.Random(5)
+    lists = {u: set() for u in range(1, 62)}  # 61 is alone
+    for a, b in itertools.combinations(range(1, 61), 2):
+        if rng.random() < (0.5 if a % 4 == b % 4 else 0.02):
+            lists[a].add(b)
+            lists[b].add(a)
+    g = to_graph(spark, lists)
+    found = dict(map(tuple, modularity.modularity_communities(g.users, g.edges).collect()))
+    assert found.keys() == lists.keys() and found[61] == 61
+    assert all(found[c] == c <= u for u, c in found.items())
+    adj = adjacency(lists)
+    assert modularity_of(adj, found) >= 0.99 * modularity_of(adj, {u: u % 4 for u in adj})
+    alone = modularity.modularity_communities(g.users, g.edges.limit(0))
+    assert all(r.user_id == r.community for r in alone.collect())

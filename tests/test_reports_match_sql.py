@@ -76,6 +76,7 @@ CASES = {
     "pair_lookup_latency": (reports.pair_lookup_latency, ref.PAIR_LOOKUP_LATENCY),
     "friend_list_changes": (reports.friend_list_changes, ref.FRIEND_LIST_CHANGES),
     "friendship_history": (reports.friendship_history, ref.FRIENDSHIP_HISTORY),
+    "friendship_closure_rates": (reports.friendship_closure_rates, ref.FRIENDSHIP_CLOSURE_RATES),
     "late_file_impact": (reports.late_file_impact, ref.LATE_FILE_IMPACT),
     "lookup_answers_at_request_time": (reports.lookup_answers_at_request_time, ref.LOOKUP_ANSWERS_AT_REQUEST_TIME),
     "mutual_friends_from_exports": (stream_reports.mutual_friends_from_exports, ref.MUTUAL_FRIENDS_FROM_EXPORTS),
@@ -97,7 +98,7 @@ def test_report_matches_sql(name, spark, sf001, duck):
 
 @pytest.mark.parametrize("name", ["mutual_friends", "friend_age_ranking", "friend_line_rejects",
                                   "profile_conflicts", "pair_lookup_answers", "friend_list_changes",
-                                  "friendship_history", "pair_lookup_latency", "late_file_impact",
+                                  "friendship_history", "friendship_closure_rates", "pair_lookup_latency", "late_file_impact",
                                   "lookup_answers_at_request_time"])
 def test_report_matches_sql_on_odd_tables(name, spark, data_root):
     odd = f"{data_root}/odd"
