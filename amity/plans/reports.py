@@ -28,6 +28,7 @@ from amity.operators import mutual as mutual_ops
 from amity.operators import neighborhood
 from amity.operators import standing
 from amity.operators import structure
+from amity.operators import vectors
 from amity.plans import batch_reports
 from amity.plans.friend_graph import FRIEND_EXPORTS, FRIEND_LINES, PAIR_LOOKUPS, PROFILE_LINES, FriendGraph, read_table
 from amity.session import fresh_path, written
@@ -439,6 +440,12 @@ def modularity_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modularity.modularity_communities(g.users, g.edges)
 
 
+def neighbourhood_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A short vector per user, alike for users who move in the same circles."""
+    g = _graph(spark, tables_dir)
+    return vectors.neighbourhood_vectors(g.users, g.neighbors)
+
+
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank over distinct arcs between different ids; nodes are owners and listed ids."""
     g = _graph(spark, tables_dir)
