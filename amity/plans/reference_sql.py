@@ -753,3 +753,23 @@ answers AS (
 SELECT t.lookup_id, d.user_a, d.user_b, d.export_a, d.export_b, s.mutual_friends
 FROM typed t LEFT JOIN dated d USING (lookup_id) LEFT JOIN answers s USING (lookup_id)
 """
+
+LOOKUP_SURGES = """
+WITH lookups AS (SELECT DISTINCT ON (lookup_id) requested_by, requested_at FROM pair_lookups WHERE requested_by IS NOT NULL),
+moments AS (
+  SELECT DISTINCT requested_by, requested_at + to_hours(h) AS t FROM lookups, (VALUES (0), (24), (192)) AS v(h)),
+numbers AS (
+  SELECT m.requested_by, t, count(*) FILTER (requested_at > t - INTERVAL 24 HOUR) AS recent,
+         count(*) FILTER (requested_at <= t - INTERVAL 24 HOUR) AS earlier
+  FROM moments m LEFT JOIN lookups l
+    ON l.requested_by = m.requested_by AND requested_at <= t AND requested_at > t - INTERVAL 192 HOUR
+  GROUP BY ALL),
+judged AS (SELECT *, recent >= 5 AND recent * 7 > earlier * 2 AS surging FROM numbers),
+edges AS (
+  SELECT *, surging AND NOT coalesce(lag(surging) OVER w, false) AS begins, lead(t) OVER w AS next_t
+  FROM judged WINDOW w AS (PARTITION BY requested_by ORDER BY t)),
+numbered AS (
+  SELECT *, count(*) FILTER (begins) OVER (PARTITION BY requested_by ORDER BY t) AS surge FROM edges)
+SELECT requested_by, min(t) AS surge_start, max(next_t) AS surge_end, max(recent) AS peak
+FROM numbered WHERE surging GROUP BY requested_by, surge
+"""

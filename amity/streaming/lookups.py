@@ -8,10 +8,13 @@ hour or per user) without a watermark too, rather than drop late requests.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.operators.ordering import top_k
+from amity.operators.surges import DAY_KEY, REACH, joined_surges, surge_pieces, touched_days, with_day
 from amity.sources.lookups import parse_lookups
 from amity.streaming.common import (BATCH_COLUMN, DELETED_COLUMN, current_rows, path_exists,
                                     run_until_caught_up, upsert_batch)
@@ -142,3 +145,49 @@ def current_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
     """Sessions as they stand after the last batch."""
     return current_rows(spark, f"{out_dir}/sessions", ["requested_by", "session_start"]).select(
         "requested_by", "session_start", "session_end", "lookups")
+
+
+def _surge_step(out_dir: str):
+    """``foreachBatch`` step: log the batch's lookups by day, then work out anew only the
+    days of those analysts on which one of them counts."""
+    log_path = f"{out_dir}/lookups"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        path = f"{log_path}/{BATCH_COLUMN}={batch_id}"
+        (with_day(batch.select("requested_by", "requested_at")).hint("rebalance", F.col("day"))
+         .write.mode("overwrite").partitionBy("day").parquet(path))
+        new = spark.read.schema("requested_by string, requested_at timestamp, day int").parquet(path)
+        first, last = new.agg(F.min("day"), F.max("day")).first()
+        if first is None:
+            return
+        days = touched_days(new)
+        needed = days.select("requested_by", F.explode(F.sequence(F.col("day") - REACH, F.col("day"))).alias("day"))
+        log = (spark.read.schema(f"requested_by string, requested_at timestamp, {BATCH_COLUMN} bigint, day int").parquet(log_path)
+               .where((F.col(BATCH_COLUMN) <= batch_id) & F.col("day").between(first - REACH, last + REACH)))
+        pieces = surge_pieces(log.join(needed.distinct(), DAY_KEY, "left_semi"))
+        # a day whose surges a late lookup has undone is written too, without pieces
+        upsert_batch(f"{out_dir}/surge_days")(days.join(pieces, DAY_KEY, "left"), batch_id)
+    return step
+
+
+def watch_surges(stream: DataFrame, out_dir: str) -> None:
+    """Keep the surges of every analyst current as lookups arrive, in any order.
+
+    A surge ends, and may begin, as time passes. These moments follow from the
+    lookups known so far, so they are written ahead, and corrected if later
+    lookups move them. :func:`current_surges` shows them as of a moment.
+    """
+    rows = distinct_lookups(stream).where(F.col("requested_by").isNotNull())
+    run_until_caught_up(rows.writeStream.foreachBatch(_surge_step(out_dir))
+                        .option("checkpointLocation", f"{out_dir}/_checkpoints/surges"))
+
+
+def current_surges(spark: SparkSession, out_dir: str, as_of: datetime.datetime | None = None) -> DataFrame:
+    """Surges after the last batch. With ``as_of``, only those begun by then, and
+    ``surge_end`` is null while a surge lasts; ``peak`` is that of the whole surge as known so far."""
+    surges = joined_surges(current_rows(spark, f"{out_dir}/surge_days", DAY_KEY))
+    if as_of is None:
+        return surges
+    return (surges.where(F.col("surge_start") <= F.lit(as_of))
+            .withColumn("surge_end", F.when(F.col("surge_end") <= F.lit(as_of), F.col("surge_end"))))
