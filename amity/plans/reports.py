@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from amity.operators import ages as age_ops
 from amity.operators import approx
 from amity.operators import bridges
+from amity.operators import centrality
 from amity.operators import closure
 from amity.operators import compact
 from amity.operators import details as details_ops
@@ -406,6 +407,13 @@ def friendship_bridges(spark: SparkSession, tables_dir: str) -> DataFrame:
                            g.edges.where(~F.lit(PLATFORM_ID).isin(F.col("user_a"), F.col("user_b"))))
 
 
+def central_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of shortest friendship chains between people that run through each person."""
+    g = _graph(spark, tables_dir)
+    return centrality.betweenness(g.users.where(F.col("user_id") != PLATFORM_ID),
+                                  g.neighbors.where(~F.lit(PLATFORM_ID).isin(F.col("user_id"), F.col("neighbor_id"))))
+
+
 def _busiest_pair_user(g: FriendGraph) -> int:
     top = _top_pair(g.shared_counts)
     return top[0] if top else -1
