@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.plans.friend_graph import FRIEND_EXPORTS, FRIEND_LINES, PAIR_LOOKUPS, PROFILE_LINES, FriendGraph
+from amity.plans.friend_graph import (DEFAULT_AS_OF_YEAR, FRIEND_EXPORTS, FRIEND_LINES, PAIR_LOOKUPS, PROFILE_LINES,
+                                      FriendGraph)
 from amity.session import fresh_path
 from amity.sources.profile_lines import PROFILE_FIELDS
-from amity.streaming import ingest
+from amity.streaming import friend_ages, ingest
 from amity.streaming import lookups as lookup_streams
 from amity.streaming.common import current_rows, table_stream
 
@@ -77,3 +78,18 @@ def analyst_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_path(spark, "analyst_sessions_stream")
     lookup_streams.analyst_sessions(table_stream(spark, tables_dir, PAIR_LOOKUPS), out)
     return lookup_streams.current_sessions(spark, out)
+
+
+def lookup_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times when an analyst looked up far more pairs than usual, from the lookup stream."""
+    out = fresh_path(spark, "lookup_surges_stream")
+    lookup_streams.watch_surges(table_stream(spark, tables_dir, PAIR_LOOKUPS), out)
+    return lookup_streams.current_surges(spark, out)
+
+
+def friend_ages_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friend-age averages and addresses, kept current as friend lists and profiles stream in."""
+    out = fresh_path(spark, "friend_ages_stream")
+    friend_ages.maintain_friend_ages(table_stream(spark, tables_dir, FRIEND_LINES),
+                                     table_stream(spark, tables_dir, PROFILE_LINES), out, DEFAULT_AS_OF_YEAR)
+    return friend_ages.friend_age_table(spark, out)

@@ -80,6 +80,8 @@ CASES = {
     "late_file_impact": (reports.late_file_impact, ref.LATE_FILE_IMPACT),
     "lookup_answers_at_request_time": (reports.lookup_answers_at_request_time, ref.LOOKUP_ANSWERS_AT_REQUEST_TIME),
     "mutual_friends_from_exports": (stream_reports.mutual_friends_from_exports, ref.MUTUAL_FRIENDS_FROM_EXPORTS),
+    "lookup_surges": (stream_reports.lookup_surges, ref.LOOKUP_SURGES),
+    "friend_ages_incremental": (stream_reports.friend_ages_incremental, ref.STAGE_FRIEND_AGES),
 }
 
 
@@ -99,7 +101,7 @@ def test_report_matches_sql(name, spark, sf001, duck):
 @pytest.mark.parametrize("name", ["mutual_friends", "friend_age_ranking", "friend_line_rejects",
                                   "profile_conflicts", "pair_lookup_answers", "friend_list_changes",
                                   "friendship_history", "friendship_closure_rates", "pair_lookup_latency", "late_file_impact",
-                                  "lookup_answers_at_request_time"])
+                                  "lookup_answers_at_request_time", "lookup_surges"])
 def test_report_matches_sql_on_odd_tables(name, spark, data_root):
     odd = f"{data_root}/odd"
     report, sql = CASES[name]

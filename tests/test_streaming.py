@@ -9,10 +9,11 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from amity.operators.ages import average_friend_age, stage_rows, user_ages
 from amity.operators.graph import list_sizes, reciprocal_pairs
 from amity.operators.mutual import mutual_friends
 from amity.sources import friend_lines, lookups, profile_lines
-from amity.streaming import ingest
+from amity.streaming import friend_ages, ingest
 from amity.streaming import lookups as lookup_streams
 from amity.streaming.common import folder_stream
 
@@ -99,3 +100,18 @@ def test_streamed_lookup_answers_once_per_request(spark, data_root):
     answers = spark.read.parquet(f"{out}/answers")
     assert answers.count() == lookups.distinct_lookups(raw).count()
     assert answers.select("lookup_id").distinct().count() == answers.count()
+
+
+def test_friend_ages_follow_profiles_that_land_later(spark, data_root):
+    friends = spark.read.parquet(f"{data_root}/odd/friend_list_lines.parquet")
+    people = spark.read.parquet(f"{data_root}/odd/profile_lines.parquet")
+    friend_root, people_root = _landing(spark, friends, 2), _landing(spark, people, 3)
+    out = tempfile.mkdtemp(prefix="out-")
+    for friend_files, people_files in ((1, 1), (2, 3)):
+        friend_ages.maintain_friend_ages(_stream_files(spark, friend_root, friends.schema, friend_files),
+                                         _stream_files(spark, people_root, people.schema, people_files), out, 2019)
+    profiles = profile_lines.read_profiles(people)
+    entries = friend_lines.list_entries(friend_lines.valid_friend_lines(friends))
+    want = stage_rows(average_friend_age(entries, user_ages(profiles, 2019)), profiles)
+    got = friend_ages.friend_age_table(spark, out)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
