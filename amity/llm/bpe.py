@@ -29,6 +29,9 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import Split
 
 WORD_END = "</w>"
 #: Words and known transitions a worker remembers before it starts afresh.
@@ -46,6 +49,16 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def newer_letters() -> tuple[str, dict[int, str]]:
+    """How the tokenizers library takes letters that are newer than Python's Unicode version.
+
+    Returns those that are no letters to it, and the small letters of its capitals.
+    """
+    newer = [c for c in map(chr, range(0x80, 0x110000)) if unicodedata.category(c) == "Cn" and regex.match(r"\p{L}", c)]
+    small = {ord(c): s for c in newer if (s := Lowercase().normalize_str(c)) != c}
+    return "".join(part for part, _ in Split(Regex(r"\p{L}+"), "removed").pre_tokenize_str("".join(newer))), small
+
+
 class TokenAutomaton:
     """Deterministic automaton over tokens, compiled from a ranked merge list."""
 
@@ -165,14 +178,26 @@ class WordBpe:
         self.labels = {str(i): label for i, label in labels.items()}
         self.words = WordTable(self.automaton)
         self._split = regex.compile(self.SPLIT).findall
+        # Rare characters, so texts that hold one are split by a slower pattern of their own.
+        signs, self._small = newer_letters()
+        later = "[" + regex.escape(signs or "\n") + "]"
+        self._capitals = regex.compile("[" + ("".join(map(chr, self._small)) or "\0") + "]").search
+        self._later = regex.compile(later).search
+        self._split_later = regex.compile(
+            self.SPLIT.replace(r"[\p{L}]+", rf"(?:(?!{later})\p{{L}})+").replace(r"[^\s\p{L}\p{N}]+", rf"(?:{later}|[^\s\p{{L}}\p{{N}}])+")).findall
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def _plain(self, text: str) -> str:
         if not text:
             return ""
+        split = self._split
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # no special form at a word's end
-        ids = " ".join(map(self.words.__getitem__, self._split(text.lower())))
+            if self._capitals(text):
+                text = text.translate(self._small)
+            if self._later(text):
+                split = self._split_later
+        ids = " ".join(map(self.words.__getitem__, split(text.lower())))
         if len(self.words) > REMEMBERED:
             self.words.clear()
         return ids
