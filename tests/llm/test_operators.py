@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -51,6 +52,24 @@ def test_bpe_equals_the_tokenizers_library():
         assert ours.decode(ours.encode(text)) == theirs.decode(expected, skip_special_tokens=False)
 
 
+def test_bpe_is_as_fast_for_texts_with_accents():
+    ours = bpe.WordBpe(bpe.read_vocabulary(vocabulary_file()))
+    # The last text also holds a letter that is newer than Python's Unicode version.
+    plain, accents, newer = (made_up_text(6, 20_000) + end for end in (" e", " é", " é\U000323b0"))
+
+    def seconds(text: str) -> float:
+        ours.encode(text)
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            ours.encode(text)
+            times.append(time.process_time() - start)
+        return min(times)
+
+    once = seconds(plain)
+    assert seconds(accents) < 5 * once and seconds(newer) < 50 * once
+
+
 def test_bpe_rows(docs, nothing):
     vocabulary = bpe.read_vocabulary(vocabulary_file())
     found = {r.doc_id: r for r in bpe.encode_texts(docs, vocabulary).collect()}
