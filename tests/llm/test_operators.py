@@ -52,6 +52,13 @@ def test_bpe_equals_the_tokenizers_library():
         assert ours.decode(ours.encode(text)) == theirs.decode(expected, skip_special_tokens=False)
 
 
+def test_letters_newer_than_python_are_found_quickly():
+    start = time.process_time()
+    signs, small = bpe.newer_letters()
+    assert time.process_time() - start < 5  # every worker waits for it before its first text
+    assert all(len(s) == 1 for s in small.values()) and len(set(signs)) == len(signs)
+
+
 def test_bpe_is_as_fast_for_texts_with_accents():
     ours = bpe.WordBpe(bpe.read_vocabulary(vocabulary_file()))
     # The last text also holds a letter that is newer than Python's Unicode version.
