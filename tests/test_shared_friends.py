@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from amity.operators import graph, neighborhood
+from amity.operators import graph, mutual, neighborhood
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +25,22 @@ def relations(spark, lists):
     return darcs, graph.list_sizes(darcs), graph.reciprocal_pairs(darcs)
 
 
+@pytest.mark.parametrize("short", [1000, 12, 0])
+def test_shared_friends_of_long_and_short_lists(relations, lists, monkeypatch, short):
+    monkeypatch.setattr(graph, "SHORT_LIST", short)
+    darcs, sizes, edges = relations
+    expected = {(a, b): sorted(lists[a] & lists[b]) for a in lists for b in lists[a]
+                if a < b and a in lists[b] and lists[a] & lists[b]}
+    rows = mutual.mutual_friends(darcs, sizes, edges).collect()
+    assert len(rows) == len(expected) and {(r.user_a, r.user_b): r.mutual_friends for r in rows} == expected
+    counts = mutual.shared_friend_counts(darcs, sizes, edges).collect()
+    assert sorted(map(tuple, counts)) == sorted((*pair, len(found)) for pair, found in expected.items())
+    whole, single = graph.shared_lists(edges, darcs, sizes)
+    # A short list travels as one row, whatever it shares.
+    assert whole.count() == sum(max(len(lists[a]), len(lists[b])) <= short for a, b in expected)
+    assert single.count() == sum(len(m) for (a, b), m in expected.items() if max(len(lists[a]), len(lists[b])) > short)
+
+
 @pytest.mark.parametrize("max_connector", [5000, 8])
 def test_recommendations_equal_brute_force(relations, lists, max_connector):
     darcs, _, edges = relations
