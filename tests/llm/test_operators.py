@@ -228,6 +228,11 @@ def test_language_model_adds_to_one():
     assert np.allclose(model.mapped().words(words), model.words(words))
 
 
+def test_letter_runs_are_as_long_for_large_vocabularies(spark):
+    words = spark.range(600_000).selectExpr("cast(lower(hex(xxhash64(id))) as binary) as word")
+    assert ngram_lm.fit_letters(words.limit(100)).order == ngram_lm.fit_letters(words).order == ngram_lm.ORDER
+
+
 def test_language_model_scores(docs, nothing):
     found = {r.doc_id: r for r in ngram_lm.document_scores(docs).collect()}
     assert found[3].n_tokens == found[4].n_tokens == 1 and all(r.score < 0 for r in found.values())
