@@ -7,8 +7,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from amity.operators import graph, mutual, neighborhood
+from amity.session import written
+from amity.sources import friend_lines
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +58,12 @@ def test_recommendations_equal_brute_force(relations, lists, max_connector):
     # Only the paths of users with very many friends are shuffled one by one.
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+L, candidate_id#\d+L", plan.split("== Initial Plan ==")[-1])) == 1
+
+
+def test_saved_lists_lie_side_by_side(spark):
+    lines = spark.range(3000).selectExpr("id * 7919 % 1009 as user_id", "transform(sequence(1, 9), x -> x * id % 50) as friends").repartition(8)
+    saved = written(friend_lines.sorted_list_sets(lines), "list-entries")
+    assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, friend_lines.list_sets(lines).collect()))
+    # At most the lists at the borders of tasks are in two files.
+    files = saved.select("user_id", F.input_file_name().alias("file")).distinct()
+    assert files.count() - saved.select("user_id").distinct().count() < 8
