@@ -8,6 +8,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from amity.operators import approx, iterative, learning, modularity, structure
 from amity.plans.friend_graph import FriendGraph
@@ -129,6 +130,14 @@ def test_k_core_and_label_propagation(case):
     assert dict(map(tuple, iterative.label_propagation(g.users, g.neighbors, 5).collect())) == lab
 
 
+def test_k_core_follows_a_fall_along_a_tail(spark):
+    # Six users who all know each other, and a tail of ten: estimates fall one by one from its end.
+    pairs = [*itertools.combinations(range(6), 2), *itertools.pairwise(range(5, 16))]
+    nbrs = spark.createDataFrame([p for a, b in pairs for p in ((a, b), (b, a))], "user_id long, neighbor_id long")
+    found = iterative.k_core(spark.range(17).toDF("user_id"), nbrs, nbrs.groupBy("user_id").agg(F.count("*").alias("degree")))
+    assert dict(map(tuple, found.collect())) == {u: 5 if u < 6 else int(u < 16) for u in range(17)}
+
+
 def test_pagerank_within_a_thousandth(case):
     lists, _, g = case
     arcs = {(u, v) for u, fs in lists.items() for v in fs if u != v}
