@@ -58,7 +58,8 @@ def birth_year_imputation(users: DataFrame, darcs: DataFrame, edges: DataFrame,
     median = float(median) if median is not None else float(as_of_year - 40)
     cols = [c for c in feats.columns if c != "user_id"]
     fill = {c: (0.0 if c.endswith("_n") or c.endswith("_std") else median) for c in cols}
-    feats = feats.fillna(fill)
+    # Written once: fitting reads them several times, and so does the prediction.
+    feats = written(feats.fillna(fill), "year-features")
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     model_input = feats.join(train_labels, "user_id")
     gbt = GBTRegressor(featuresCol="features", labelCol="birth_year", maxIter=40, maxDepth=4,

@@ -246,3 +246,12 @@ def test_modularity_finds_planted_groups(spark):
     assert modularity_of(adj, found) >= 0.99 * modularity_of(adj, {u: u % 4 for u in adj})
     alone = modularity.modularity_communities(g.users, g.edges.limit(0))
     assert all(r.user_id == r.community for r in alone.collect())
+
+
+def test_birth_years_are_predicted_from_saved_features(spark):
+    """Fitting and predicting read the features of a user's friends instead of deriving them each time."""
+    g = to_graph(spark, random_lists(3, n=40))
+    ages = g.users.select("user_id", (1950 + F.col("user_id") % 40).cast("int").alias("birth_year"))
+    found = learning.birth_year_imputation(g.users, g.darcs, g.edges, ages)
+    assert any("/year-features-" in file for file in found.inputFiles())
+    assert {r.user_id for r in found.collect()} == {u for u in range(1, 40) if u % 10 == 3}
