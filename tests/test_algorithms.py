@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from amity.operators import approx, iterative, learning, modularity, structure
+from amity.operators import approx, graph, iterative, learning, modularity, structure
 from amity.plans.friend_graph import FriendGraph
 
 SCHEMA = "source_file string, byte_offset bigint, line string, landed_at timestamp"
@@ -255,3 +255,15 @@ def test_birth_years_are_predicted_from_saved_features(spark):
     found = learning.birth_year_imputation(g.users, g.darcs, g.edges, ages)
     assert any("/year-features-" in file for file in found.inputFiles())
     assert {r.user_id for r in found.collect()} == {u for u in range(1, 40) if u % 10 == 3}
+
+
+def test_saved_lists_are_joined_without_shuffling_them(spark):
+    links = spark.range(2, 2502).select(F.lit(1).cast("long").alias("node"), F.col("id").alias("other"), (F.col("id") % 2).alias("weight"))
+    links = links.union(links.select("other", "node", "weight"))
+    lists = graph.lists_by(links, "node", "other", "weight")
+    again = lists.select("node", F.explode("other").alias("other"), "weight")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, links.collect()))
+    assert lists.where("node = 1").count() > 2  # a long list is several rows
+    state = spark.range(10).withColumnRenamed("id", "node").hint("merge")
+    plan = lists.join(state, "node")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
